@@ -113,3 +113,15 @@ def period_start(ts: Column, grain: str, zone: str = EASTERN) -> Column:
 def epoch_seconds_to_instant(seconds: Column) -> Column:
     """Epoch seconds (fractional) -> instant with microsecond precision."""
     return F.timestamp_micros(F.round(seconds * MICROS_PER_SECOND).cast("long"))
+
+
+def format_offset_time(ts: Column, zone: str = EASTERN) -> Column:
+    """Instant -> 'yyyy-MM-dd HH:mm:ss+hh:mm', the wall time in ``zone`` and its offset."""
+    offset_minutes = ((wall_micros(ts, zone) - F.unix_micros(ts)) / (60 * MICROS_PER_SECOND)).cast("int")
+    sign = F.when(offset_minutes < 0, F.lit("-")).otherwise(F.lit("+"))
+    magnitude = F.abs(offset_minutes)
+    return F.concat(
+        format_wall_time(ts, zone),
+        sign,
+        F.format_string("%02d:%02d", (magnitude / 60).cast("int"), F.pmod(magnitude, F.lit(60))),
+    )

@@ -20,9 +20,20 @@ from tickerpulse.operators.cleaning import clean_comment_text, comment_tokens, w
 from tickerpulse.operators.sentiment import lexicon_sentiment
 from tickerpulse.operators.session import in_session
 from tickerpulse.operators.versions import unique_comment_messages
+from tickerpulse.operators import polls as P
+from tickerpulse.operators import rollups as R
+from tickerpulse.operators import symbols as S
+from tickerpulse.operators.lateness import late_messages as late
+from tickerpulse.operators.ordering import global_ordinal
+from tickerpulse.operators.versions import latest_forum_comments as latest_forum_records
+from tickerpulse.plans import ingest as I
 from tickerpulse.plans import mentions as M
+from tickerpulse.plans import symbol_mentions as SM
 from tickerpulse.plans.inputs import Inputs
-from tickerpulse.schemas import RESULT_COLUMNS
+from tickerpulse.schemas import CALENDAR_FIELDS, RESULT_COLUMNS
+from tickerpulse.sources.message_log import read_log
+from tickerpulse.sources.tables import table_path
+from tickerpulse.streaming import jobs as ST
 from tickerpulse.sinks.messages import write_quarantine
 from tickerpulse.sinks.result_table import ORDER_COL, read_table, upsert
 
@@ -197,3 +208,175 @@ def daily_session_run(
     rows = M.priced_rows(comments, D.decode_quote_messages(inp.quote_log), inp.lexicon)
     table = _store_priced(spark, rows, "daily_session_run", inp)
     return read_table(spark, table, RESULT_COLUMNS)
+
+
+# ---------------------------------------------------------------- price polls
+
+
+def unpivot_price_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Long close prices per poll, bar and ticker; missing prices dropped."""
+    rows = P.unpivot_price_polls(Inputs(spark, folder).table("price_polls"))
+    return rows.select("poll_id", "datetime", "ticker", "quote", *CALENDAR_FIELDS)
+
+
+def latest_bar_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest priced bar per poll and ticker."""
+    return P.latest_bar_time(P.unpivot_price_polls(Inputs(spark, folder).table("price_polls")))
+
+
+def revised_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars whose close changed between polls."""
+    return P.revised_bars(P.unpivot_price_polls(Inputs(spark, folder).table("price_polls")))
+
+
+def _ingest(spark: SparkSession, folder: str, per_ticker: bool, job: str) -> DataFrame:
+    polls = Inputs(spark, folder).table("price_polls")
+    rows = I.new_quotes(spark, polls, per_ticker=per_ticker)
+    out = run_dir(spark, job)
+    I.land_quotes(rows, f"{out}/landing")
+    I.publish_landed_quotes(spark, f"{out}/landing", f"{out}/topic", f"{out}/checkpoint/publish")
+    return rows
+
+
+def quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars newer than one global mark: landed as CSV per poll and date, published as messages."""
+    return _ingest(spark, folder, False, "quote_ingest")
+
+
+def quote_ingest_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars newer than their ticker's own mark: landed and published like quote_ingest."""
+    return _ingest(spark, folder, True, "quote_ingest_per_ticker")
+
+
+def bars_lost_to_global_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars kept by per-ticker marks but lost by the single global mark."""
+    polls = Inputs(spark, folder).table("price_polls")
+    per_ticker = I.new_quotes(spark, polls, per_ticker=True)
+    global_mark = I.new_quotes(spark, polls, per_ticker=False)
+    lost = per_ticker.join(global_mark.select("ticker", "datetime"), ["ticker", "datetime"], "left_anti")
+    return lost.select("ticker", "datetime", "poll_id", "quote")
+
+
+def quote_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landing CSV files into quote messages; show each message as nine text fields."""
+    polls = Inputs(spark, folder).table("price_polls")
+    out = run_dir(spark, "quote_csv_publish")
+    I.land_quotes(I.new_quotes(spark, polls), f"{out}/landing")
+    I.publish_landed_quotes(spark, f"{out}/landing", f"{out}/topic", f"{out}/checkpoint/publish")
+    return D.quote_monitor_rows(read_log(spark, f"{out}/topic"))
+
+
+def priced_mentions_from_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """End to end: polls -> ingestion -> published quote messages -> the flagship join."""
+    inp = Inputs(spark, folder)
+    out = run_dir(spark, "priced_mentions_from_polls")
+    I.land_quotes(I.new_quotes(spark, inp.table("price_polls")), f"{out}/landing")
+    I.publish_landed_quotes(spark, f"{out}/landing", f"{out}/topic", f"{out}/checkpoint/publish")
+    quotes = D.decode_quote_messages(read_log(spark, f"{out}/topic"))
+    rows = M.priced_rows(M.current_comments(inp.comment_log, inp.stop_words), quotes, inp.lexicon)
+    table = f"{out}/table"
+    upsert(spark, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
+    return read_table(spark, table, RESULT_COLUMNS)
+
+
+# ---------------------------------------------------------------- forum records
+
+
+def comment_ingest(spark: SparkSession, folder: str, start: str = "2024-10-28 00:00:00") -> DataFrame:
+    """Forum records -> comment messages keyed by id, with Eastern wall-clock times."""
+    forum = Inputs(spark, folder).table("forum_comments")
+    out = run_dir(spark, "comment_ingest")
+    return I.publish_comments(spark, forum, f"{out}/topic", f"{out}/without_author", start)
+
+
+def latest_forum_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest record per forum comment id."""
+    return latest_forum_records(Inputs(spark, folder).table("forum_comments"))
+
+
+# ---------------------------------------------------------------- symbols
+
+
+def symbol_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lower-case symbols with listing counts and whether they can match a token."""
+    inp = Inputs(spark, folder)
+    return S.symbol_universe(inp.table("symbols"), inp.stop_words)
+
+
+def symbol_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored mentions of listed symbols in every decodable comment message."""
+    inp = Inputs(spark, folder)
+    return SM.symbol_mentions(D.parse_comment_log(inp.comment_log), inp.table("symbols"), inp.stop_words, inp.lexicon)
+
+
+# ---------------------------------------------------------------- summaries
+
+
+def _priced(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return M.priced_mentions(inp.comment_log, inp.quote_log, inp.stop_words, inp.lexicon)
+
+
+def sentiment_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions and mean sentiment per ticker for each hour, day, week and month."""
+    return R.sentiment_rollup(_priced(spark, folder))
+
+
+def trending_tickers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most mentioned tickers of each hour, day, week and month."""
+    return R.trending_tickers(R.sentiment_rollup(_priced(spark, folder)), k)
+
+
+def mention_counts_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-span mentions, authors, mean sentiment, first and last mention per ticker."""
+    return R.mention_counts_by_ticker(_priced(spark, folder))
+
+
+def skew_safe_layout(spark: SparkSession, folder: str, max_records_per_file: int = 100_000) -> DataFrame:
+    """Store priced mentions by date, hot tickers split over files, sorted for range reads."""
+    rows = _priced(spark, folder)
+    table = f"{run_dir(spark, 'skew_safe_layout')}/table"
+    upsert(
+        spark, rows, table, key=["id", "ticker"], partition_col="date",
+        cluster_cols=["ticker", "datetime", "id"], max_records_per_file=max_records_per_file,
+    )
+    return read_table(spark, table, RESULT_COLUMNS)
+
+
+def ticker_history(
+    spark: SparkSession,
+    folder: str,
+    ticker: str = "yolo",
+    start: dt.datetime = dt.datetime(2024, 10, 28, 9, 30),
+    end: dt.datetime = dt.datetime(2024, 11, 9, 0, 0),
+) -> DataFrame:
+    """One ticker's priced mentions in [start, end) Eastern, numbered in time order."""
+    inp = Inputs(spark, folder)
+    rows = M.priced_mentions(inp.comment_log, inp.quote_log, inp.stop_words, inp.lexicon)
+    table = f"{run_dir(spark, 'ticker_history')}/table"
+    upsert(spark, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
+    stored = read_table(spark, table, RESULT_COLUMNS)
+    lo, hi = I.eastern_instant(spark, start), I.eastern_instant(spark, end)
+    picked = stored.where((F.col("ticker") == ticker.lower()) & (F.col("datetime") >= lo) & (F.col("datetime") < hi))
+    numbered = global_ordinal(picked, ["datetime", "created_est", "id"])
+    return numbered.select("ordinal", "id", "datetime", "created_est", "quote", "sentiment")
+
+
+# ---------------------------------------------------------------- lateness
+
+
+def late_messages(spark: SparkSession, folder: str, comment_delay_s: int = 3600, quote_delay_s: int = 7200) -> DataFrame:
+    """Messages older than their topic's watermark at arrival (comments 1 h, quotes 2 h)."""
+    inp = Inputs(spark, folder)
+    comments = D.decode_comment_messages(inp.comment_log).select(
+        F.lit("comments").alias("topic"), "timestamp", "partition", "offset", F.col("created_est").alias("event_time")
+    )
+    quotes = D.decode_quote_messages(inp.quote_log).select(
+        F.lit("stocks").alias("topic"), "timestamp", "partition", "offset", F.col("datetime").alias("event_time")
+    )
+    return late(comments.unionByName(quotes), {"comments": comment_delay_s, "stocks": quote_delay_s})
+
+
+def quote_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quote message as its nine text fields (bounded stream from the earliest offset)."""
+    return ST.quote_monitor(spark, table_path(folder, "quote_log"), run_dir(spark, "quote_monitor"))
