@@ -37,10 +37,14 @@ def tokenize(text: Column) -> Column:
     return F.split(F.lower(text), " ")
 
 
+def word_array(words: Iterable[str]) -> Column:
+    """A word list as one array literal."""
+    return F.lit(sorted({w for w in words if w is not None})).cast("array<string>")
+
+
 def remove_words(tokens: Column, words: Iterable[str]) -> Column:
     """Drop empty tokens and tokens in ``words``, keeping order and repeats."""
-    stop = sorted({w for w in words if w is not None})
-    stop_array = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
+    stop_array = word_array(words)
     return F.filter(tokens, lambda t: (t != F.lit("")) & ~F.array_contains(stop_array, t))
 
 

@@ -19,12 +19,13 @@ MESSAGE_POSITION = ["topic", "partition", "offset", "timestamp"]
 
 
 def _parsed(log: DataFrame, schema, fields: list[str]) -> DataFrame:
-    payload = decode_object(F.col("value"), schema)
-    return log.select(
+    # Parse once into a struct column; the fields are then read from it.
+    with_payload = log.select(*MESSAGE_POSITION, "key", "value", decode_object(F.col("value"), schema).alias("_payload"))
+    return with_payload.select(
         *MESSAGE_POSITION,
         F.col("key").cast("string").alias("key"),
-        is_json_object(F.col("value"), payload).alias("decodable"),
-        *[payload[f].alias(f) for f in fields],
+        is_json_object(F.col("value"), F.col("_payload")).alias("decodable"),
+        *[F.col("_payload")[f].alias(f) for f in fields],
     )
 
 
@@ -42,8 +43,8 @@ def malformed_messages(*logs: DataFrame) -> DataFrame:
     """Messages of any topic whose value is no UTF-8 text holding one JSON object."""
     out = None
     for log in logs:
-        payload = decode_object(F.col("value"), COMMENT_PAYLOAD)
-        bad = log.where(~is_json_object(F.col("value"), payload)).select(
+        parsed = log.select("topic", "partition", "offset", "key", "value", decode_object(F.col("value"), COMMENT_PAYLOAD).alias("_p"))
+        bad = parsed.where(~is_json_object(F.col("value"), F.col("_p"))).select(
             "topic", "partition", "offset", F.col("key").cast("string").alias("key")
         )
         out = bad if out is None else out.unionByName(bad)

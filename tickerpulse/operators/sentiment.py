@@ -33,12 +33,10 @@ NORMALIZATION_ALPHA = 15.0
 
 
 def _map_literal(mapping: dict, value_type: str) -> Column:
-    if not mapping:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    items = []
-    for key in sorted(mapping):
-        items += [F.lit(key), F.lit(mapping[key])]
-    return F.create_map(*items).cast(f"map<string,{value_type}>")
+    keys = sorted(mapping)
+    return F.map_from_arrays(
+        F.lit(keys).cast("array<string>"), F.lit([mapping[k] for k in keys]).cast(f"array<{value_type}>")
+    )
 
 
 def raw_score(tokens: Column, lexicon: Lexicon) -> Column:
@@ -49,7 +47,7 @@ def raw_score(tokens: Column, lexicon: Lexicon) -> Column:
         "double",
     )
     negators = sorted(w for w, k in lexicon.modifiers.items() if k == "negator")
-    negator_array = F.array(*[F.lit(w) for w in negators]) if negators else F.array().cast("array<string>")
+    negator_array = F.lit(negators).cast("array<string>")
 
     def token_score(token: Column, i: Column) -> Column:
         v = F.try_element_at(valence, token)

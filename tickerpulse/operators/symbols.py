@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.text import is_word_token
+from tickerpulse.functions.text import is_word_token, word_array
 from tickerpulse.operators.joins import broadcast_if_small
 
 MAX_BROADCAST_SYMBOLS = 1_000_000
@@ -15,8 +15,7 @@ MAX_BROADCAST_SYMBOLS = 1_000_000
 
 def symbol_universe(symbols: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """Distinct lower-case symbols, their listing count, and whether a token can equal them."""
-    stop = sorted(set(stop_words))
-    stop_array = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
+    stop_array = word_array(stop_words)
     listed = symbols.select(F.lower(F.trim("symbol")).alias("symbol")).where(F.col("symbol").isNotNull())
     return listed.groupBy("symbol").agg(F.count(F.lit(1)).alias("listings")).withColumn(
         "matchable", is_word_token(F.col("symbol")) & ~F.array_contains(stop_array, F.col("symbol"))

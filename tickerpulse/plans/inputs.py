@@ -12,6 +12,9 @@ from tickerpulse.sources.message_log import read_log
 from tickerpulse.sources.tables import read_table, table_path
 
 
+_WORD_CACHE: dict = {}
+
+
 class Inputs:
     """Lazily read tables of one data folder."""
 
@@ -31,10 +34,17 @@ class Inputs:
     def quote_log(self) -> DataFrame:
         return read_log(self.spark, table_path(self.folder, "quote_log"))
 
+    def _session_cached(self, name: str, load):
+        # Word tables are fixed vocabularies: read once per application and folder.
+        key = (self.spark.sparkContext.applicationId, self.folder, name)
+        if key not in _WORD_CACHE:
+            _WORD_CACHE[key] = load()
+        return _WORD_CACHE[key]
+
     @cached_property
     def stop_words(self) -> list[str]:
-        return words.stop_words(self.table("stopwords"))
+        return self._session_cached("stopwords", lambda: words.stop_words(self.table("stopwords")))
 
     @cached_property
     def lexicon(self) -> words.Lexicon:
-        return words.lexicon(self.table("lexicon"), self.table("modifiers"))
+        return self._session_cached("lexicon", lambda: words.lexicon(self.table("lexicon"), self.table("modifiers")))

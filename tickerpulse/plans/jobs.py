@@ -380,3 +380,56 @@ def late_messages(spark: SparkSession, folder: str, comment_delay_s: int = 3600,
 def quote_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Every quote message as its nine text fields (bounded stream from the earliest offset)."""
     return ST.quote_monitor(spark, table_path(folder, "quote_log"), run_dir(spark, "quote_monitor"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def symbol_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """symbol_mentions as a bounded stream over the comment log, read back from its sink."""
+    inp = Inputs(spark, folder)
+    out = run_dir(spark, "symbol_mentions_stream")
+    query = ST.symbol_mentions_stream(
+        spark, table_path(folder, "comment_log"), inp.table("symbols"), inp.stop_words, inp.lexicon, out
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/sink")
+
+
+def quote_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote messages de-duplicated by ticker and minute within a two-hour watermark."""
+    out = run_dir(spark, "quote_dedup_stream")
+    ST.quote_dedup_stream(spark, table_path(folder, "quote_log"), out).awaitTermination()
+    return spark.read.parquet(f"{out}/sink")
+
+
+def interval_quote_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The interval join as a watermarked stream-stream join, read back from its sink."""
+    inp = Inputs(spark, folder)
+    out = run_dir(spark, "interval_quote_join_stream")
+    ST.interval_quote_join_stream(
+        spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"), inp.stop_words, out
+    ).awaitTermination()
+    return spark.read.parquet(f"{out}/sink")
+
+
+def priced_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship as a stream with an upsert sink; the stored table read back."""
+    inp = Inputs(spark, folder)
+    out = run_dir(spark, "priced_mentions_stream")
+    ST.priced_mentions_stream(
+        spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
+        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint",
+    ).awaitTermination()
+    return read_table(spark, f"{out}/table", RESULT_COLUMNS)
+
+
+def sentiment_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mentions and mean sentiment per ticker, maintained by the priced stream."""
+    inp = Inputs(spark, folder)
+    out = run_dir(spark, "sentiment_rollup_stream")
+    ST.priced_mentions_stream(
+        spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
+        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", rollup_table=f"{out}/rollup",
+    ).awaitTermination()
+    return read_table(spark, f"{out}/rollup", ["window_start", "window_end", "ticker", "mentions", "avg_sentiment"])

@@ -67,7 +67,7 @@ def upsert(
     """
     merged = rows
     if exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
         touched = rows.select(partition_col).distinct()
         merged = rows.unionByName(stored.join(touched, partition_col, "left_semi").select(*rows.columns))
     merged = keep_latest(merged, key, order_col)
@@ -82,7 +82,7 @@ def upsert(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(merged.schema).parquet(staging)
         (
             staged.write.mode("overwrite")
             .option("maxRecordsPerFile", max_records_per_file)

@@ -19,6 +19,7 @@ MODIFIER_KINDS = ("booster", "dampener", "negator")
 
 
 def _bounded_rows(df: DataFrame, what: str) -> list:
+    """Rows of a word table, refused when the table exceeds the inline bound."""
     rows = df.limit(MAX_WORDS + 1).collect()
     if len(rows) > MAX_WORDS:
         raise ValueError(f"{what} has more than {MAX_WORDS} entries; it is too large to inline")

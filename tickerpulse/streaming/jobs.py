@@ -9,11 +9,21 @@ everything present and stop; without it the query keeps running.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerpulse.functions.times import wall_date
 from tickerpulse.operators import decode as D
-from tickerpulse.schemas import MESSAGE
+from tickerpulse.operators.cleaning import explode_tokens, with_final
+from tickerpulse.operators.joins import interval_join
+from tickerpulse.operators.sentiment import lexicon_sentiment
+from tickerpulse.plans import symbol_mentions as SM
+from tickerpulse.schemas import CALENDAR_FIELDS, MESSAGE, RESULT_COLUMNS
+from tickerpulse.sinks.result_table import ORDER_COL, upsert
+from tickerpulse.sources.words import Lexicon
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,3 +57,151 @@ def quote_monitor(spark: SparkSession, log_path: str, out: str) -> DataFrame:
     rows = D.quote_monitor_rows(stream_messages(spark, log_path))
     run_to_files(rows, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/sink")
+
+
+# ---------------------------------------------------------------- comments x symbols
+
+
+def symbol_mentions_stream(
+    spark: SparkSession,
+    comment_log: str,
+    symbols: DataFrame,
+    stop_words: Iterable[str],
+    lexicon: Lexicon,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Scored symbol mentions of the comment stream, each distinct row emitted once.
+
+    The de-duplication state has no time bound, as in the batch job: a
+    redelivered message emits nothing new, whatever the micro-batch boundaries.
+    """
+    parsed = D.parse_comment_log(stream_messages(spark, comment_log, max_files_per_trigger))
+    matches = SM.symbol_matches(parsed, symbols, stop_words).dropDuplicates(SM.KEY)
+    rows = matches.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon)).select(*SM.COLUMNS)
+    return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint", available_now)
+
+
+# ---------------------------------------------------------------- quotes
+
+
+def quote_dedup_stream(
+    spark: SparkSession,
+    quote_log: str,
+    out: str,
+    delay: str = "2 hours",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Valid quotes, one per ticker and minute within the watermark (first arrival kept)."""
+    quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files_per_trigger))
+    deduped = quotes.withWatermark("datetime", delay).dropDuplicatesWithinWatermark(["ticker", "datetime"])
+    return run_to_files(deduped.drop("timestamp"), f"{out}/sink", f"{out}/checkpoint", available_now)
+
+
+# ---------------------------------------------------------------- comments x quotes
+
+
+def _comment_mentions(spark: SparkSession, comment_log: str, stop_words: Iterable[str], delay: str, max_files: int | None) -> DataFrame:
+    decoded = D.decode_comment_messages(stream_messages(spark, comment_log, max_files))
+    comments = with_final(decoded.where(F.col("id").isNotNull() & (F.trim("id") != "") & F.col("created_est").isNotNull()), stop_words)
+    return explode_tokens(comments, *[c for c in comments.columns if c != "tokens"], token="ticker").withWatermark("created_est", delay)
+
+
+def _quotes(spark: SparkSession, quote_log: str, delay: str, max_files: int | None) -> DataFrame:
+    quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files))
+    return quotes.select("ticker", "datetime", "quote", *CALENDAR_FIELDS).withWatermark("datetime", delay)
+
+
+def interval_join_stream(
+    spark: SparkSession,
+    comment_log: str,
+    quote_log: str,
+    stop_words: Iterable[str],
+    comment_delay: str = "1 hour",
+    quote_delay: str = "2 hours",
+    tolerance_seconds: int = 60,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Watermarked stream-stream interval join of mentions and quotes.
+
+    The range condition between the two event times lets Spark drop join
+    state once both watermarks have passed it.
+    """
+    mentions = _comment_mentions(spark, comment_log, stop_words, comment_delay, max_files_per_trigger)
+    quotes = _quotes(spark, quote_log, quote_delay, max_files_per_trigger)
+    return interval_join(mentions, quotes, tolerance_seconds)
+
+
+def interval_quote_join_stream(spark: SparkSession, comment_log: str, quote_log: str, stop_words: Iterable[str], out: str) -> StreamingQuery:
+    """The interval join as a bounded stream into Parquet files."""
+    joined = interval_join_stream(spark, comment_log, quote_log, stop_words)
+    rows = joined.select("id", "ticker", "created_est", "datetime", "quote")
+    return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint")
+
+
+def priced_rows_of_batch(batch: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Score the matches of one micro-batch and give them the table's date and merge order."""
+    scored = batch.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon))
+    order = F.struct("timestamp", "partition", "offset", "datetime", "quote")
+    return scored.select(*RESULT_COLUMNS, wall_date(F.col("created_est")).alias("date"), order.alias(ORDER_COL))
+
+
+def priced_mentions_stream(
+    spark: SparkSession,
+    comment_log: str,
+    quote_log: str,
+    stop_words: Iterable[str],
+    lexicon: Lexicon,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    rollup_table: str | None = None,
+) -> StreamingQuery:
+    """The flagship as a stream: interval join, then a keyed upsert per micro-batch.
+
+    The join emits every match as soon as both sides are present; the upsert
+    keeps, per (id, ticker), the latest comment version and its latest
+    quote (ties to the larger quote), so the as-of pick is the merge order
+    of the table and a replayed micro-batch changes nothing. With
+    ``rollup_table``, hourly mention counts and mean sentiment of the touched
+    hours are recomputed from the table after each upsert.
+    """
+    joined = interval_join_stream(spark, comment_log, quote_log, stop_words, max_files_per_trigger=max_files_per_trigger)
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        rows = priced_rows_of_batch(batch, lexicon)
+        session = batch.sparkSession
+        upsert(session, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
+        if rollup_table:
+            touched = rows.select(F.window("created_est", "1 hour").alias("window")).distinct()
+            refresh_hourly_rollup(session, table, rollup_table, touched)
+
+    writer = joined.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def hourly_rollup(priced: DataFrame) -> DataFrame:
+    """Mentions and mean sentiment per ticker in one-hour event-time windows."""
+    return priced.groupBy(F.window("created_est", "1 hour").alias("window"), "ticker").agg(
+        F.count(F.lit(1)).alias("mentions"), F.avg("sentiment").alias("avg_sentiment")
+    )
+
+
+def refresh_hourly_rollup(spark: SparkSession, table: str, rollup_table: str, touched_windows: DataFrame) -> None:
+    """Recompute the rollup rows of the touched hours from the stored table and upsert them."""
+    stored = spark.read.parquet(table).select("ticker", "created_est", "sentiment")
+    in_touched = stored.withColumn("window", F.window("created_est", "1 hour")).join(touched_windows, "window", "left_semi")
+    rolled = hourly_rollup(in_touched.drop("window"))
+    rows = rolled.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "ticker", "mentions", "avg_sentiment",
+        F.date_format(F.col("window.start"), "yyyy-MM").alias("month"),
+        F.col("window.start").alias(ORDER_COL),
+    )
+    upsert(spark, rows, rollup_table, key=["window_start", "ticker"], partition_col="month", cluster_cols=["ticker", "window_start"])
