@@ -17,7 +17,8 @@ from tickerpulse.config import run_dir
 from tickerpulse.functions.times import wall_date
 from tickerpulse.operators import decode as D
 from tickerpulse.operators.cleaning import clean_comment_text, comment_tokens, with_final
-from tickerpulse.operators.sentiment import lexicon_sentiment
+from tickerpulse.operators.scorers import lexicon_scorer_factory
+from tickerpulse.operators.sentiment import lexicon_sentiment, scorer_udf
 from tickerpulse.operators.session import in_session
 from tickerpulse.operators.versions import unique_comment_messages
 from tickerpulse.operators import polls as P
@@ -121,6 +122,19 @@ def comment_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("id", "final", lexicon_sentiment(F.col("final"), inp.lexicon).alias("sentiment"))
 
 
+def custom_scorer_sentiment(spark: SparkSession, folder: str, make_scorer=None) -> DataFrame:
+    """Sentiment of each current comment's cleaned text from a caller's Python scorer.
+
+    ``make_scorer`` builds the scorer once per task. The default is the
+    lexicon rule in plain Python, built from the folder's word tables.
+    """
+    inp = Inputs(spark, folder)
+    make_scorer = make_scorer or lexicon_scorer_factory(inp.lexicon)
+    latest = unique_comment_messages(D.decode_comment_messages(inp.comment_log))
+    cleaned = with_final(latest, inp.stop_words)
+    return cleaned.select("id", "final", scorer_udf(make_scorer)(F.col("final")).alias("sentiment"))
+
+
 # ---------------------------------------------------------------- joins
 
 

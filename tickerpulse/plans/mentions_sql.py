@@ -1,6 +1,7 @@
 """DuckDB SQL stating what the message and mention jobs return."""
 
 from tickerpulse.plans.common_sql import COMMENT_PARSED, QUOTE_CHECKED, UNIQUE_COMMENTS, clean, sentiment
+from tickerpulse.plans.polls_sql import GLOBAL_REPLAY_CTES
 
 DECODE_COMMENT_MESSAGES_SQL = (
     "WITH" + COMMENT_PARSED + """
@@ -160,3 +161,11 @@ SELECT id, author, created_est, score, permalink, body, final, ticker,
        max(datetime) AS datetime, arg_max(quote, (datetime, quote)) AS quote
 FROM matches GROUP BY id, author, created_est, score, permalink, body, final, ticker"""
 )
+
+# The flagship with the quotes of global-mark ingestion in place of the quote topic.
+PRICED_MENTIONS_FROM_POLLS_SQL = (
+    _PRICED.replace("WITH" + COMMENT_PARSED, "WITH RECURSIVE" + COMMENT_PARSED + "," + GLOBAL_REPLAY_CTES, 1)
+    .replace("JOIN distinct_quotes q", "JOIN (SELECT ticker, datetime, quote, year, month, day, hour, minute, second FROM global_emitted) q")
+    + """
+SELECT * FROM priced"""
+)

@@ -34,7 +34,7 @@ SELECT ticker, datetime, count(DISTINCT quote) AS n_values,
 FROM long_rows GROUP BY ticker, datetime HAVING count(DISTINCT quote) >= 2"""
 
 # Start mark: 2024-10-28 00:00 US/Eastern = 04:00 UTC.
-_GLOBAL_REPLAY = "WITH RECURSIVE" + _UNPIVOT + r""",
+GLOBAL_REPLAY_CTES = _UNPIVOT.lstrip() + r""",
 poll_seq AS (
     SELECT poll_id, row_number() OVER (ORDER BY polled_at, poll_id) AS n
     FROM (SELECT DISTINCT poll_id, polled_at FROM price_polls)
@@ -53,6 +53,8 @@ global_emitted AS (
     WHERE l.datetime > r.mark
 )"""
 
+_GLOBAL_REPLAY = "WITH RECURSIVE " + GLOBAL_REPLAY_CTES
+
 QUOTE_INGEST_SQL = _GLOBAL_REPLAY + """
 SELECT poll_id, datetime, ticker, quote, year, month, day, hour, minute, second, date FROM global_emitted"""
 
