@@ -31,6 +31,7 @@ PAIRS = [
     (J.sentiment_rollup, OS.SENTIMENT_ROLLUP_SQL),
     (J.trending_tickers, OS.TRENDING_TICKERS_SQL),
     (J.mention_counts_by_ticker, OS.MENTION_COUNTS_BY_TICKER_SQL),
+    (J.mentions_vs_returns, OS.MENTIONS_VS_RETURNS_SQL),
     (J.skew_safe_layout, OS.SKEW_SAFE_LAYOUT_SQL),
     (J.ticker_history, OS.TICKER_HISTORY_SQL),
     (J.unpivot_price_polls, PS.UNPIVOT_PRICE_POLLS_SQL),

@@ -68,3 +68,17 @@ def test_market_session_bounds(spark):
     df = spark.createDataFrame([(t,) for t in times], "t timestamp")
     got = [r.ok for r in df.select(in_session(F.col("t")).alias("ok")).collect()]
     assert got == [False, True, True, False, False, True]
+
+
+def test_result_table_ddl_and_symbol_csv(spark, scratch_dir):
+    from tickerpulse.sinks.result_table import create_result_table, drop_result_table
+    from tickerpulse.sources.symbols import read_symbol_csv
+
+    create_result_table(spark, "priced_mentions_check", f"{scratch_dir}/table")
+    assert "sentiment" in spark.table("priced_mentions_check").columns
+    drop_result_table(spark, "priced_mentions_check")
+    assert not spark.catalog.tableExists("priced_mentions_check")
+    with open(f"{scratch_dir}/symbols.csv", "w") as f:
+        f.write("symbol,name\nAAPL,Apple\nIT ,Itheron\n")
+    symbols = read_symbol_csv(spark, f"{scratch_dir}/symbols.csv")
+    assert [r.symbol for r in symbols.collect()] == ["AAPL", "IT "]

@@ -42,3 +42,35 @@ def mention_counts_by_ticker(priced: DataFrame) -> DataFrame:
         F.min("created_est").alias("first_seen"),
         F.max("created_est").alias("last_seen"),
     )
+
+
+def hourly_closes(quotes: DataFrame) -> DataFrame:
+    """Last close of each ticker and hour (a revised bar counts at its latest revision)."""
+    order = [c for c in ("timestamp", "partition", "offset") if c in quotes.columns]
+    bars = quotes.groupBy("ticker", "datetime").agg(F.max_by("quote", F.struct(*order)).alias("close"))
+    hours = bars.withColumn("period_start", period_start(F.col("datetime"), "hour"))
+    return hours.groupBy("ticker", "period_start").agg(F.max_by("close", F.col("datetime")).alias("close"))
+
+
+def mentions_vs_returns(priced: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per ticker and hour with quotes: mentions, mean sentiment, this and next hour's return.
+
+    The return of an hour is its last close over the last close of the
+    ticker's previous quoted hour, minus one. The window runs per ticker over
+    one row per hour.
+    """
+    closes = hourly_closes(quotes)
+    w = Window.partitionBy("ticker").orderBy("period_start")
+    returns = closes.withColumn("hour_return", F.col("close") / F.lag("close").over(w) - 1).withColumn(
+        "next_hour_return", F.lead("hour_return").over(w)
+    )
+    hourly = (
+        priced.withColumn("period_start", period_start(F.col("created_est"), "hour"))
+        .groupBy("ticker", "period_start")
+        .agg(F.count(F.lit(1)).alias("mentions"), F.avg("sentiment").alias("avg_sentiment"))
+    )
+    joined = returns.join(hourly, ["ticker", "period_start"], "left")
+    return joined.select(
+        "ticker", "period_start", F.coalesce("mentions", F.lit(0)).alias("mentions"), "avg_sentiment",
+        "close", "hour_return", "next_hour_return",
+    )

@@ -346,6 +346,13 @@ def mention_counts_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return R.mention_counts_by_ticker(_priced(spark, folder))
 
 
+def mentions_vs_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mentions and sentiment of each ticker next to its hourly price returns."""
+    inp = Inputs(spark, folder)
+    priced = M.priced_mentions(inp.comment_log, inp.quote_log, inp.stop_words, inp.lexicon)
+    return R.mentions_vs_returns(priced, D.decode_quote_messages(inp.quote_log))
+
+
 def skew_safe_layout(spark: SparkSession, folder: str, max_records_per_file: int = 100_000) -> DataFrame:
     """Store priced mentions by date, hot tickers split over files, sorted for range reads."""
     rows = _priced(spark, folder)

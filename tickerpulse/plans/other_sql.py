@@ -98,3 +98,25 @@ marked AS (
 )
 SELECT topic, "partition", "offset", event_time, watermark FROM marked WHERE event_time < watermark"""
 )
+
+MENTIONS_VS_RETURNS_SQL = _PRICED.replace("WITH" + COMMENT_PARSED, "WITH" + COMMENT_PARSED, 1) + r""",
+bar_close AS (
+    SELECT ticker, datetime, arg_max(quote, ("timestamp", "partition", "offset")) AS close
+    FROM valid_quotes GROUP BY ticker, datetime
+),
+hour_close AS (
+    SELECT ticker, date_trunc('hour', datetime) AS period_start, arg_max(close, datetime) AS close
+    FROM bar_close GROUP BY ticker, date_trunc('hour', datetime)
+),
+returns AS (
+    SELECT *, close / lag(close) OVER (PARTITION BY ticker ORDER BY period_start) - 1 AS hour_return FROM hour_close
+),
+returns2 AS (
+    SELECT *, lead(hour_return) OVER (PARTITION BY ticker ORDER BY period_start) AS next_hour_return FROM returns
+),
+hourly AS (
+    SELECT ticker, date_trunc('hour', created_est) AS period_start, count(*) AS mentions, avg(sentiment) AS avg_sentiment
+    FROM priced GROUP BY ticker, date_trunc('hour', created_est)
+)
+SELECT r.ticker, r.period_start, coalesce(h.mentions, 0) AS mentions, h.avg_sentiment, r.close, r.hour_return, r.next_hour_return
+FROM returns2 r LEFT JOIN hourly h ON h.ticker = r.ticker AND h.period_start = r.period_start"""

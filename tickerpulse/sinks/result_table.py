@@ -97,3 +97,23 @@ def upsert(
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The stored rows with the public columns only."""
     return spark.read.parquet(path).select(*columns)
+
+
+RESULT_DDL = """
+CREATE TABLE IF NOT EXISTS {name} (
+    id STRING, author STRING, created_est TIMESTAMP, score INT, permalink STRING, body STRING,
+    final STRING, datetime TIMESTAMP, ticker STRING, quote DOUBLE,
+    year INT, month INT, day INT, hour INT, minute INT, second INT, sentiment DOUBLE,
+    date DATE, _order STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT, datetime: TIMESTAMP, quote: DOUBLE>
+) USING parquet PARTITIONED BY (date) LOCATION '{path}'
+"""
+
+
+def create_result_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register the typed, date-partitioned result table over ``path`` in the catalog."""
+    spark.sql(RESULT_DDL.format(name=name, path=path))
+
+
+def drop_result_table(spark: SparkSession, name: str) -> None:
+    """Remove the catalog entry of the result table (the files stay)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
