@@ -43,9 +43,14 @@ def word_array(words: Iterable[str]) -> Column:
 
 
 def remove_words(tokens: Column, words: Iterable[str]) -> Column:
-    """Drop empty tokens and tokens in ``words``, keeping order and repeats."""
-    stop_array = word_array(words)
-    return F.filter(tokens, lambda t: (t != F.lit("")) & ~F.array_contains(stop_array, t))
+    """Drop empty tokens and tokens in ``words``, keeping order and repeats.
+
+    The word list becomes a literal ``IN`` list, which Spark tests as a hash set.
+    """
+    stop = sorted({w for w in words if w is not None})
+    if not stop:
+        return F.filter(tokens, lambda t: t != F.lit(""))
+    return F.filter(tokens, lambda t: (t != F.lit("")) & ~t.isin(*stop))
 
 
 def clean_tokens(body: Column, stop_words: Iterable[str]) -> Column:

@@ -125,3 +125,36 @@ def quote_monitor_rows(log: DataFrame) -> DataFrame:
     """Every quote message as its nine text fields; undecodable values give NULLs."""
     parsed = parse_quote_log(log)
     return parsed.select(*[F.when(F.col("decodable"), F.col(f)).alias(f) for f in QUOTE_FIELDS])
+
+
+def comment_quarantine(log: DataFrame) -> DataFrame:
+    """Every comment message that cannot enter the mention jobs, from one parse.
+
+    ``problem`` is 'malformed' for values that are no JSON object, else the
+    first failing check of :func:`invalid_comments`.
+    """
+    parsed = parse_comment_log(log)
+    typed = parsed.select("topic", "partition", "offset", "key", "decodable", *typed_comment_fields(parsed))
+    problem = (
+        F.when(~F.col("decodable"), "malformed")
+        .when(F.col("id").isNull() | (F.trim("id") == ""), "id")
+        .when(F.col("created_est").isNull(), "created_est")
+        .when(F.col("author").isNull(), "author")
+        .when(F.col("body").isNull(), "body")
+    )
+    return typed.select("topic", "partition", "offset", "key", "id", problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def quote_quarantine(log: DataFrame) -> DataFrame:
+    """Every quote message that is no valid quote, from one parse ('malformed' or the failed check)."""
+    parsed = parse_quote_log(log)
+    ticker = F.lower(F.trim(F.col("ticker")))
+    problem = (
+        F.when(~F.col("decodable"), "malformed")
+        .when(ticker.isNull() | (ticker == ""), "ticker")
+        .when(parse_offset_time(F.col("datetime")).isNull(), "datetime")
+        .when(finite_number(F.col("quote")).isNull(), "quote")
+    )
+    return parsed.select("topic", "partition", "offset", "key", ticker.alias("ticker"), problem.alias("problem")).where(
+        F.col("problem").isNotNull()
+    )

@@ -40,27 +40,50 @@ def _map_literal(mapping: dict, value_type: str) -> Column:
 
 
 def raw_score(tokens: Column, lexicon: Lexicon) -> Column:
-    """Unnormalised sum ``s`` over the lexicon tokens of an ordered token array."""
+    """Unnormalised sum ``s`` over the lexicon tokens of an ordered token array.
+
+    One left fold over the tokens; its state carries the running sum and the
+    three previous tokens, so every token is visited once. Membership tests
+    use literal ``IN`` lists, which Spark evaluates as hash sets, and the
+    valence map is consulted only for tokens in the lexicon.
+    """
+    lex_words = sorted(lexicon.valence)
     valence = _map_literal(lexicon.valence, "double")
-    boost = _map_literal(
-        {w: (BOOST if k == "booster" else -BOOST) for w, k in lexicon.modifiers.items() if k in ("booster", "dampener")},
-        "double",
-    )
+    boosters = sorted(w for w, k in lexicon.modifiers.items() if k == "booster")
+    dampeners = sorted(w for w, k in lexicon.modifiers.items() if k == "dampener")
     negators = sorted(w for w, k in lexicon.modifiers.items() if k == "negator")
-    negator_array = F.lit(negators).cast("array<string>")
 
-    def token_score(token: Column, i: Column) -> Column:
-        v = F.try_element_at(valence, token)
+    def member(token: Column, words: list[str]) -> Column:
+        return F.coalesce(token.isin(*words), F.lit(False)) if words else F.lit(False)
+
+    def token_score(token: Column, before: list[Column]) -> Column:
+        v = F.element_at(valence, token)
         boost_sum = F.lit(0.0)
         negations = F.lit(0)
-        for k, weight in enumerate(DISTANCE_WEIGHTS, start=1):
-            before = F.when(i - k >= 0, F.try_element_at(tokens, i - k + 1))
-            boost_sum = boost_sum + F.coalesce(F.try_element_at(boost, before), F.lit(0.0)) * weight
-            negations = negations + F.when(F.array_contains(negator_array, before), 1).otherwise(0)
-        return F.when(v.isNotNull(), (v + F.signum(v) * boost_sum) * F.pow(F.lit(NEGATION), negations)).otherwise(0.0)
-
-    scores = F.transform(tokens, token_score)
-    return F.aggregate(scores, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+        for prev, weight in zip(before, DISTANCE_WEIGHTS):
+            boost_sum = boost_sum + (
+                F.when(member(prev, boosters), BOOST * weight).when(member(prev, dampeners), -BOOST * weight).otherwise(0.0)
+            )
+            negations = negations + F.when(member(prev, negators), 1).otherwise(0)
+        scored = (v + F.signum(v) * boost_sum) * F.pow(F.lit(NEGATION), negations)
+        return F.when(member(token, lex_words), scored).otherwise(0.0)
+
+    def state(total: Column, p1: Column, p2: Column, p3: Column) -> Column:
+        return F.struct(
+            total.cast("double").alias("s"),
+            p1.cast("string").alias("p1"),
+            p2.cast("string").alias("p2"),
+            p3.cast("string").alias("p3"),
+        )
+
+    none = F.lit(None).cast("string")
+    start = state(F.lit(0.0), none, none, none)
+
+    def step(acc: Column, token: Column) -> Column:
+        before = [acc["p1"], acc["p2"], acc["p3"]]
+        return state(acc["s"] + token_score(token, before), token, acc["p1"], acc["p2"])
+
+    return F.aggregate(tokens, start, step, lambda acc: acc["s"])
 
 
 def normalize(s: Column) -> Column:

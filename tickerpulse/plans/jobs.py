@@ -45,7 +45,7 @@ def decoded_comment_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable comment messages as typed payload rows, repeats included."""
     out = run_dir(spark, "decode_comment_messages")
     inp = Inputs(spark, folder)
-    write_quarantine(D.malformed_messages(inp.comment_log), f"{out}/malformed")
+    write_quarantine(D.comment_quarantine(inp.comment_log).where("problem = 'malformed'"), f"{out}/malformed")
     return D.decode_comment_messages(inp.comment_log).drop("timestamp")
 
 
@@ -53,8 +53,7 @@ def decoded_quote_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Valid quote messages as typed quotes, repeats included."""
     out = run_dir(spark, "decode_quote_messages")
     inp = Inputs(spark, folder)
-    write_quarantine(D.malformed_messages(inp.quote_log), f"{out}/malformed")
-    write_quarantine(D.invalid_quotes(inp.quote_log), f"{out}/invalid")
+    write_quarantine(D.quote_quarantine(inp.quote_log), f"{out}/quarantine")
     return D.decode_quote_messages(inp.quote_log).drop("timestamp")
 
 
@@ -172,11 +171,10 @@ def dedup_mentions_any_quote(spark: SparkSession, folder: str) -> DataFrame:
 def _store_priced(spark: SparkSession, rows: DataFrame, job: str, inp: Inputs) -> str:
     """Quarantine bad messages beside the table and upsert the rows by (id, ticker)."""
     out = run_dir(spark, job)
-    write_quarantine(D.malformed_messages(inp.comment_log, inp.quote_log), f"{out}/quarantine/malformed")
-    write_quarantine(D.invalid_comments(inp.comment_log), f"{out}/quarantine/invalid_comments")
-    write_quarantine(D.invalid_quotes(inp.quote_log), f"{out}/quarantine/invalid_quotes")
+    write_quarantine(D.comment_quarantine(inp.comment_log), f"{out}/quarantine/comments")
+    write_quarantine(D.quote_quarantine(inp.quote_log), f"{out}/quarantine/quotes")
     table = f"{out}/table"
-    upsert(spark, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
+    upsert(spark, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"], unique_keys=True)
     return table
 
 
@@ -359,7 +357,7 @@ def skew_safe_layout(spark: SparkSession, folder: str, max_records_per_file: int
     table = f"{run_dir(spark, 'skew_safe_layout')}/table"
     upsert(
         spark, rows, table, key=["id", "ticker"], partition_col="date",
-        cluster_cols=["ticker", "datetime", "id"], max_records_per_file=max_records_per_file,
+        cluster_cols=["ticker", "datetime", "id"], max_records_per_file=max_records_per_file, unique_keys=True,
     )
     return read_table(spark, table, RESULT_COLUMNS)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +45,12 @@ def ticker_mentions(comments: DataFrame, quotes: DataFrame, *keep: str) -> DataF
 
 
 def interval_matches(comments: DataFrame, quotes: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
-    """Every (comment id, ticker, quote) with the quote in the mention's window."""
-    dq = distinct_quotes(quotes)
+    """Every (comment id, ticker, quote) with the quote in the mention's window.
+
+    The distinct quotes feed both the ticker filter (whose size is checked
+    first) and the join, so they are persisted for the two uses.
+    """
+    dq = distinct_quotes(quotes).persist(StorageLevel.MEMORY_AND_DISK)
     mentions = ticker_mentions(comments, dq, "id", "created_est")
     return interval_join(mentions, dq, tolerance_seconds)
 

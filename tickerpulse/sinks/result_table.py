@@ -8,10 +8,11 @@ partitions replace the stored ones with a dynamic partition overwrite. The
 partition column must be a function of the key. The swap of a partition is
 not atomic for concurrent readers.
 
-The layout keeps hot tickers from forming huge files: rows are
-range-partitioned on (date, ticker, datetime, id), so a popular ticker's day
-is split over several tasks and files, files are sorted by ticker then
-datetime for range reads, and ``maxRecordsPerFile`` caps every file.
+The layout keeps hot tickers from forming huge files: rows are rebalanced on
+(date, ticker), so adaptive execution splits a popular ticker's day over
+several tasks (and files) and merges small groups, in one pass over the data;
+files are sorted by ticker then datetime for range reads, and
+``maxRecordsPerFile`` caps every file.
 """
 
 from __future__ import annotations
@@ -37,16 +38,10 @@ def keep_latest(rows: DataFrame, key: list[str], order_col: str = ORDER_COL) ->
     )
 
 
-def laid_out(
-    rows: DataFrame,
-    partition_col: str,
-    cluster_cols: list[str],
-    range_partitions: int | None = None,
-) -> DataFrame:
-    """Range-partition on (partition, cluster columns) and sort within partitions."""
-    cols = [partition_col, *cluster_cols]
-    ranged = rows.repartitionByRange(range_partitions, *cols) if range_partitions else rows.repartitionByRange(*cols)
-    return ranged.sortWithinPartitions(*cols)
+def laid_out(rows: DataFrame, partition_col: str, cluster_cols: list[str]) -> DataFrame:
+    """Rebalance on (partition, first cluster column) and sort within partitions."""
+    balanced = rows.hint("rebalance", partition_col, cluster_cols[0])
+    return balanced.sortWithinPartitions(partition_col, *cluster_cols)
 
 
 def upsert(
@@ -58,22 +53,33 @@ def upsert(
     cluster_cols: list[str],
     order_col: str = ORDER_COL,
     max_records_per_file: int = 1_000_000,
-    range_partitions: int | None = None,
+    unique_keys: bool = False,
 ) -> None:
     """Merge ``rows`` into the table at ``path``, keyed by ``key``.
 
     ``rows`` carries ``partition_col`` and ``order_col``; for each key the row
     with the greatest order wins, among new and stored rows alike.
+    ``unique_keys`` tells that ``rows`` holds each key once, which saves the
+    merge when the table is new.
     """
-    merged = rows
-    if exists(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path)
-        touched = rows.select(partition_col).distinct()
-        merged = rows.unionByName(stored.join(touched, partition_col, "left_semi").select(*rows.columns))
+    if not exists(spark, path):
+        # A new table: nothing to merge with, so no staging is needed.
+        fresh = rows if unique_keys else keep_latest(rows, key, order_col)
+        (
+            laid_out(fresh, partition_col, cluster_cols)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+        return
+    stored = spark.read.schema(rows.schema).parquet(path)
+    touched = rows.select(partition_col).distinct()
+    merged = rows.unionByName(stored.join(touched, partition_col, "left_semi").select(*rows.columns))
     merged = keep_latest(merged, key, order_col)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
     (
-        laid_out(merged, partition_col, cluster_cols, range_partitions)
+        laid_out(merged, partition_col, cluster_cols)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_col)

@@ -14,9 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerpulse.schemas import MESSAGE
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    Decoding and cleaning are CPU-bound per row; a log stored as a few large
+    row groups would otherwise run on a few cores. Large inputs already have
+    enough partitions and are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a message log stored as Parquet."""
-    return spark.read.schema(MESSAGE).parquet(path)
+    """Batch read of a message log stored as Parquet, spread over the session's cores."""
+    return spread(spark.read.schema(MESSAGE).parquet(path))
 
 
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
