@@ -74,3 +74,21 @@ def test_quote_monitor_rows_keep_text(spark):
     rows = D.quote_monitor_rows(messages(spark, values, topic="stocks")).collect()
     assert rows[0].ticker == "AAPL" and rows[0].quote == "01.50" and rows[0].minute == "30"
     assert all(v is None for v in rows[1])
+
+
+def test_published_comment_messages_round_trip(spark, sf001, scratch_dir):
+    from tickerpulse.operators.forum import comment_records
+    from tickerpulse.plans.ingest import publish_comments
+    from tickerpulse.sources.message_log import read_log
+    from tickerpulse.sources.tables import read_table
+
+    publish_comments(spark, f"{sf001}/forum_comments.parque[t]", scratch_dir, "2024-10-28 00:00:00")
+    log = read_log(spark, f"{scratch_dir}/topic")
+    rows = comment_records(read_table(spark, sf001, "forum_comments"))
+    assert log.where("key IS NULL").count() == 0
+    assert log.where("CAST(key AS STRING) <> get_json_object(CAST(value AS STRING), '$.id')").count() == 0
+    back = D.decode_comment_messages(log).select("id", "author", "permalink", "body")
+    want = rows.select("id", "author", "permalink", "body")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    aside = spark.read.parquet(f"{scratch_dir}/without_author")
+    assert aside.where("author IS NOT NULL").count() == 0

@@ -47,3 +47,16 @@ def test_jvm_and_python_scorers_agree(spark, texts):
     for final, value in zip(finals, got):
         assert -1.0 <= value <= 1.0
         assert math.isclose(value, score(final), abs_tol=1e-9), final
+
+
+def test_keeping_negators_lets_them_negate(spark):
+    from tickerpulse.functions.text import clean_tokens, join_tokens
+    from tickerpulse.sources.words import stop_words_keeping_modifiers
+
+    stop = ["is", "not", "it"]
+    df = spark.createDataFrame([("it is not good",)], "body string")
+    plain = df.select(join_tokens(clean_tokens(F.col("body"), stop)).alias("f")).first().f
+    kept = df.select(join_tokens(clean_tokens(F.col("body"), stop_words_keeping_modifiers(stop, CASE_LEXICON))).alias("f")).first().f
+    assert (plain, kept) == ("good", "not good")
+    scores = spark.createDataFrame([(plain,), (kept,)], "final string").select(lexicon_sentiment(F.col("final"), CASE_LEXICON).alias("s"))
+    assert [r.s for r in scores.collect()] == [0.4588, -0.3570]

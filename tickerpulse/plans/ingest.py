@@ -19,8 +19,8 @@ from tickerpulse.functions.messages import encode_object
 from tickerpulse.functions.times import format_offset_time
 from tickerpulse.operators import polls as P
 from tickerpulse.operators.forum import comment_message_value, comment_records, records_without_author
-from tickerpulse.schemas import CALENDAR_FIELDS, QUOTE_CSV, QUOTE_FIELDS
-from tickerpulse.sinks.messages import as_messages, publish_stream, write_landing_csv, write_messages, write_quarantine
+from tickerpulse.schemas import CALENDAR_FIELDS, FORUM_RECORD, QUOTE_CSV, QUOTE_FIELDS
+from tickerpulse.sinks.messages import publish_stream, write_landing_csv
 
 LONG_COLUMNS = ["poll_id", "datetime", "ticker", "quote", *CALENDAR_FIELDS, "date"]
 
@@ -86,9 +86,27 @@ def publish_landed_quotes(spark: SparkSession, landing: str, topic: str, checkpo
     query.awaitTermination()
 
 
-def publish_comments(spark: SparkSession, forum: DataFrame, topic: str, side_output: str, start: str) -> DataFrame:
-    """Publish forum records as comment messages keyed by id; deleted authors go aside."""
-    rows = comment_records(forum, start)
-    write_quarantine(records_without_author(forum), side_output)
-    write_messages(as_messages(rows, "comments", comment_message_value(rows), key=F.col("id")), topic)
-    return rows
+def comment_messages(rows: DataFrame) -> DataFrame:
+    """Comment messages keyed by the comment id, value the UTF-8 JSON of the six fields."""
+    return rows.select(
+        F.col("id").cast("binary").alias("key"),
+        comment_message_value(rows).cast("binary").alias("value"),
+        F.lit("comments").alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
+def publish_comments(spark: SparkSession, forum_path: str, out: str, start: str) -> None:
+    """Stream forum records into keyed comment messages (checkpointed); deleted authors go aside.
+
+    Two bounded queries over the same record stream: the messages and the
+    side output of records without an author, each with its own checkpoint.
+    """
+    records = spark.readStream.schema(FORUM_RECORD).parquet(forum_path)
+    published = publish_stream(comment_messages(comment_records(records, start)), f"{out}/topic", f"{out}/checkpoint/topic")
+    aside = publish_stream(records_without_author(records), f"{out}/without_author", f"{out}/checkpoint/without_author")
+    published.awaitTermination()
+    aside.awaitTermination()

@@ -24,6 +24,7 @@ from tickerpulse.operators.versions import unique_comment_messages
 from tickerpulse.operators import polls as P
 from tickerpulse.operators import rollups as R
 from tickerpulse.operators import symbols as S
+from tickerpulse.operators.forum import comment_records
 from tickerpulse.operators.lateness import late_messages as late
 from tickerpulse.operators.ordering import global_ordinal
 from tickerpulse.operators.versions import latest_forum_comments as latest_forum_records
@@ -296,9 +297,11 @@ def priced_mentions_from_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_ingest(spark: SparkSession, folder: str, start: str = "2024-10-28 00:00:00") -> DataFrame:
     """Forum records -> comment messages keyed by id, with Eastern wall-clock times."""
-    forum = Inputs(spark, folder).table("forum_comments")
+    inp = Inputs(spark, folder)
     out = run_dir(spark, "comment_ingest")
-    return I.publish_comments(spark, forum, f"{out}/topic", f"{out}/without_author", start)
+    path = table_path(folder, "forum_comments")
+    I.publish_comments(spark, path[:-1] + "[" + path[-1] + "]", out, start)
+    return comment_records(inp.table("forum_comments"), start)
 
 
 def latest_forum_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,18 +430,24 @@ def interval_quote_join_stream(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     out = run_dir(spark, "interval_quote_join_stream")
     ST.interval_quote_join_stream(
-        spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"), inp.stop_words, out
+        spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"), inp.stop_words, out,
+        tickers=_known_tickers(inp),
     ).awaitTermination()
     return spark.read.parquet(f"{out}/sink")
 
 
+def _known_tickers(inp: Inputs) -> DataFrame:
+    """Tickers quoted in the log at start, the token filter of a bounded stream run."""
+    return D.decode_quote_messages(inp.quote_log).select("ticker").distinct()
+
+
 def priced_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship as a stream with an upsert sink; the stored table read back."""
     inp = Inputs(spark, folder)
     out = run_dir(spark, "priced_mentions_stream")
     ST.priced_mentions_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
-        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint",
+        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", tickers=_known_tickers(inp),
     ).awaitTermination()
     return read_table(spark, f"{out}/table", RESULT_COLUMNS)
 
@@ -450,5 +459,6 @@ def sentiment_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
     ST.priced_mentions_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
         inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", rollup_table=f"{out}/rollup",
+        tickers=_known_tickers(inp),
     ).awaitTermination()
     return read_table(spark, f"{out}/rollup", ["window_start", "window_end", "ticker", "mentions", "avg_sentiment"])

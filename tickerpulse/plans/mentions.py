@@ -100,13 +100,16 @@ def dedup_mentions_any_quote(comment_log: DataFrame, quote_log: DataFrame, stop_
     """The original de-duplication: per comment version and ticker, any one matching quote.
 
     Every decoded message with an event time takes part, not only the latest
-    version. The kept quote is the greatest (datetime, quote) of the matches,
-    one of the answers the original could give.
+    version. The join runs on message positions, so comment bodies never ride
+    through the join shuffle; the kept quote is the greatest (datetime, quote)
+    of the matches, one of the answers the original could give.
     """
     decoded = decode_comment_messages(comment_log).where(F.col("created_est").isNotNull())
     comments = with_final(decoded, stop_words)
     dq = distinct_quotes(decode_quote_messages(quote_log)).select("ticker", "datetime", "quote")
+    position = ["partition", "offset"]
+    mentions = ticker_mentions(comments, dq, *position, "created_est")
+    per_message = asof_pick(interval_join(mentions, dq), [*position, "ticker"])
     keys = [*COMMENT_FIELDS, "final"]
-    mentions = ticker_mentions(comments, dq, "partition", "offset", *keys)
-    joined = interval_join(mentions, dq)
+    joined = comments.select(*position, *keys).join(per_message, position)
     return asof_pick(joined, [*keys, "ticker"])

@@ -58,3 +58,13 @@ def lexicon(lexicon_df: DataFrame, modifiers_df: DataFrame) -> Lexicon:
     )
     modifiers = {r.w: r.k for r in mod_rows if r.w not in valence}
     return Lexicon(valence=valence, modifiers=modifiers)
+
+
+def stop_words_keeping_modifiers(stop: list[str], lex: Lexicon, kinds: tuple[str, ...] = ("negator",)) -> list[str]:
+    """Stop words without the modifier words of ``kinds``.
+
+    Cleaning with this list keeps words such as 'not' and 'no', so that they
+    can negate the lexicon word after them instead of vanishing before scoring.
+    """
+    keep = {w for w, k in lex.modifiers.items() if k in kinds}
+    return [w for w in stop if w not in keep]

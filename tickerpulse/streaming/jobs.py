@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerpulse.functions.times import wall_date
 from tickerpulse.operators import decode as D
 from tickerpulse.operators.cleaning import explode_tokens, with_final
-from tickerpulse.operators.joins import interval_join
+from tickerpulse.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small, interval_join
 from tickerpulse.operators.sentiment import lexicon_sentiment
 from tickerpulse.plans import symbol_mentions as SM
 from tickerpulse.schemas import CALENDAR_FIELDS, MESSAGE, RESULT_COLUMNS
@@ -103,10 +103,21 @@ def quote_dedup_stream(
 # ---------------------------------------------------------------- comments x quotes
 
 
-def _comment_mentions(spark: SparkSession, comment_log: str, stop_words: Iterable[str], delay: str, max_files: int | None) -> DataFrame:
+def _comment_mentions(
+    spark: SparkSession,
+    comment_log: str,
+    stop_words: Iterable[str],
+    delay: str,
+    max_files: int | None,
+    tickers: DataFrame | None = None,
+) -> DataFrame:
     decoded = D.decode_comment_messages(stream_messages(spark, comment_log, max_files))
     comments = with_final(decoded.where(F.col("id").isNotNull() & (F.trim("id") != "") & F.col("created_est").isNotNull()), stop_words)
-    return explode_tokens(comments, *[c for c in comments.columns if c != "tokens"], token="ticker").withWatermark("created_est", delay)
+    tokens = explode_tokens(comments, *[c for c in comments.columns if c != "tokens"], token="ticker")
+    if tickers is not None:
+        # Only tokens that can be tickers enter the join state.
+        tokens = tokens.join(broadcast_if_small(tickers.select("ticker").distinct(), MAX_BROADCAST_TICKERS), "ticker", "left_semi")
+    return tokens.withWatermark("created_est", delay)
 
 
 def _quotes(spark: SparkSession, quote_log: str, delay: str, max_files: int | None) -> DataFrame:
@@ -123,20 +134,25 @@ def interval_join_stream(
     quote_delay: str = "2 hours",
     tolerance_seconds: int = 60,
     max_files_per_trigger: int | None = None,
+    tickers: DataFrame | None = None,
 ) -> DataFrame:
     """Watermarked stream-stream interval join of mentions and quotes.
 
     The range condition between the two event times lets Spark drop join
-    state once both watermarks have passed it.
+    state once both watermarks have passed it. ``tickers`` (a static table
+    with a ``ticker`` column, such as the symbol universe) keeps ordinary
+    words out of the join state.
     """
-    mentions = _comment_mentions(spark, comment_log, stop_words, comment_delay, max_files_per_trigger)
+    mentions = _comment_mentions(spark, comment_log, stop_words, comment_delay, max_files_per_trigger, tickers)
     quotes = _quotes(spark, quote_log, quote_delay, max_files_per_trigger)
     return interval_join(mentions, quotes, tolerance_seconds)
 
 
-def interval_quote_join_stream(spark: SparkSession, comment_log: str, quote_log: str, stop_words: Iterable[str], out: str) -> StreamingQuery:
+def interval_quote_join_stream(
+    spark: SparkSession, comment_log: str, quote_log: str, stop_words: Iterable[str], out: str, tickers: DataFrame | None = None
+) -> StreamingQuery:
     """The interval join as a bounded stream into Parquet files."""
-    joined = interval_join_stream(spark, comment_log, quote_log, stop_words)
+    joined = interval_join_stream(spark, comment_log, quote_log, stop_words, tickers=tickers)
     rows = joined.select("id", "ticker", "created_est", "datetime", "quote")
     return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint")
 
@@ -159,6 +175,7 @@ def priced_mentions_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     rollup_table: str | None = None,
+    tickers: DataFrame | None = None,
 ) -> StreamingQuery:
     """The flagship as a stream: interval join, then a keyed upsert per micro-batch.
 
@@ -169,14 +186,16 @@ def priced_mentions_stream(
     ``rollup_table``, hourly mention counts and mean sentiment of the touched
     hours are recomputed from the table after each upsert.
     """
-    joined = interval_join_stream(spark, comment_log, quote_log, stop_words, max_files_per_trigger=max_files_per_trigger)
+    joined = interval_join_stream(
+        spark, comment_log, quote_log, stop_words, max_files_per_trigger=max_files_per_trigger, tickers=tickers
+    )
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = priced_rows_of_batch(batch, lexicon)
         session = batch.sparkSession
         upsert(session, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
         if rollup_table:
-            touched = rows.select(F.window("created_est", "1 hour").alias("window")).distinct()
+            touched = rows.select(F.window("created_est", "1 hour").alias("window"), "date").distinct()
             refresh_hourly_rollup(session, table, rollup_table, touched)
 
     writer = joined.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -193,9 +212,18 @@ def hourly_rollup(priced: DataFrame) -> DataFrame:
 
 
 def refresh_hourly_rollup(spark: SparkSession, table: str, rollup_table: str, touched_windows: DataFrame) -> None:
-    """Recompute the rollup rows of the touched hours from the stored table and upsert them."""
-    stored = spark.read.parquet(table).select("ticker", "created_est", "sentiment")
-    in_touched = stored.withColumn("window", F.window("created_est", "1 hour")).join(touched_windows, "window", "left_semi")
+    """Recompute the rollup rows of the touched hours from the stored table and upsert them.
+
+    ``touched_windows`` has the hour ``window`` and the table's ``date``; the
+    date prunes the stored partitions before the window filter.
+    """
+    stored = spark.read.parquet(table).select("date", "ticker", "created_est", "sentiment")
+    dates = touched_windows.select("date").distinct()
+    in_touched = (
+        stored.join(dates, "date", "left_semi")
+        .withColumn("window", F.window("created_est", "1 hour"))
+        .join(touched_windows.select("window"), "window", "left_semi")
+    )
     rolled = hourly_rollup(in_touched.drop("window"))
     rows = rolled.select(
         F.col("window.start").alias("window_start"),
