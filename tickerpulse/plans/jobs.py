@@ -377,9 +377,15 @@ def ticker_history(
     rows = M.priced_mentions(inp.comment_log, inp.quote_log, inp.stop_words, inp.lexicon)
     table = f"{run_dir(spark, 'ticker_history')}/table"
     upsert(spark, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
-    stored = read_table(spark, table, RESULT_COLUMNS)
     lo, hi = I.eastern_instant(spark, start), I.eastern_instant(spark, end)
+    # Quotes lie at most a minute before their comment, so the comment dates of
+    # the range bound the partitions to read; files are sorted by ticker, so
+    # row groups of other tickers are skipped by their statistics.
+    first_day = wall_date(lo)
+    last_day = wall_date(hi + F.make_dt_interval(secs=F.lit(M.TOLERANCE_SECONDS)))
+    stored = spark.read.parquet(table).where(F.col("date").between(first_day, last_day)).select(*RESULT_COLUMNS)
     picked = stored.where((F.col("ticker") == ticker.lower()) & (F.col("datetime") >= lo) & (F.col("datetime") < hi))
+    picked = picked.select("id", "datetime", "created_est", "quote", "sentiment")
     numbered = global_ordinal(picked, ["datetime", "created_est", "id"])
     return numbered.select("ordinal", "id", "datetime", "created_est", "quote", "sentiment")
 

@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerpulse.schemas import MESSAGE
 
 
+# A scan with at most this many partitions is small enough to re-spread cheaply.
+SMALL_SCAN_PARTITIONS = 4
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism.
+    """Spread a tiny scan (one or a few row groups) over the session's cores.
 
-    Decoding and cleaning are CPU-bound per row; a log stored as a few large
-    row groups would otherwise run on a few cores. Large inputs already have
-    enough partitions and are returned unchanged.
+    Decoding and cleaning are CPU-bound per row; a log stored as a single row
+    group would otherwise run on one core. Any large input has many
+    partitions and is returned unchanged, so no big input is reshuffled.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    n = df.rdd.getNumPartitions()
+    return df.repartition(target) if n <= SMALL_SCAN_PARTITIONS and n < target else df
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
