@@ -15,18 +15,18 @@ from pyspark.sql import SparkSession
 
 EASTERN = "America/New_York"
 
-# Settings the jobs rely on: adaptive execution with skew splitting, and a
-# UTC session so that instants print the same everywhere.
+# Settings the jobs rely on: adaptive execution, which coalesces small shuffle
+# partitions, splits skewed join partitions and balances the table layout.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Turn on adaptive execution and dynamic partition overwrite."""
+    """Turn on adaptive execution with skew handling."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 

@@ -33,7 +33,7 @@ from tickerpulse.plans import mentions as M
 from tickerpulse.plans import symbol_mentions as SM
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import CALENDAR_FIELDS, RESULT_COLUMNS
-from tickerpulse.sources.message_log import read_log
+from tickerpulse.sources.message_log import SMALL_SCAN_PARTITIONS, read_log
 from tickerpulse.sources.tables import table_path
 from tickerpulse.streaming import jobs as ST
 from tickerpulse.sinks.messages import write_quarantine
@@ -407,18 +407,27 @@ def late_messages(spark: SparkSession, folder: str, comment_delay_s: int = 3600,
 
 def quote_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Every quote message as its nine text fields (bounded stream from the earliest offset)."""
-    return ST.quote_monitor(spark, table_path(folder, "quote_log"), run_dir(spark, "quote_monitor"))
+    log = table_path(folder, "quote_log")
+    return ST.quote_monitor(spark, log, run_dir(spark, "quote_monitor"), spread_to=_spread_to(spark, log))
 
 
 # ---------------------------------------------------------------- streams
 
 
+def _spread_to(spark: SparkSession, path: str) -> int | None:
+    """Parallelism for a stream over a tiny stored log, as the batch reader spreads it."""
+    n = spark.read.parquet(path).rdd.getNumPartitions()
+    target = spark.sparkContext.defaultParallelism
+    return target if n <= SMALL_SCAN_PARTITIONS and n < target else None
+
+
 def symbol_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """symbol_mentions as a bounded stream over the comment log, read back from its sink."""
     inp = Inputs(spark, folder)
     out = run_dir(spark, "symbol_mentions_stream")
+    log = table_path(folder, "comment_log")
     query = ST.symbol_mentions_stream(
-        spark, table_path(folder, "comment_log"), inp.table("symbols"), inp.stop_words, inp.lexicon, out
+        spark, log, inp.table("symbols"), inp.stop_words, inp.lexicon, out, spread_to=_spread_to(spark, log)
     )
     query.awaitTermination()
     return spark.read.parquet(f"{out}/sink")
@@ -427,7 +436,8 @@ def symbol_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
 def quote_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Quote messages de-duplicated by ticker and minute within a two-hour watermark."""
     out = run_dir(spark, "quote_dedup_stream")
-    ST.quote_dedup_stream(spark, table_path(folder, "quote_log"), out).awaitTermination()
+    log = table_path(folder, "quote_log")
+    ST.quote_dedup_stream(spark, log, out, spread_to=_spread_to(spark, log)).awaitTermination()
     return spark.read.parquet(f"{out}/sink")
 
 
@@ -437,7 +447,7 @@ def interval_quote_join_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "interval_quote_join_stream")
     ST.interval_quote_join_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"), inp.stop_words, out,
-        tickers=_known_tickers(inp),
+        tickers=_known_tickers(inp), spread_to=_spread_to(spark, table_path(folder, "comment_log")),
     ).awaitTermination()
     return spark.read.parquet(f"{out}/sink")
 
@@ -454,6 +464,7 @@ def priced_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
     ST.priced_mentions_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
         inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", tickers=_known_tickers(inp),
+        spread_to=_spread_to(spark, table_path(folder, "comment_log")),
     ).awaitTermination()
     return read_table(spark, f"{out}/table", RESULT_COLUMNS)
 
@@ -465,6 +476,6 @@ def sentiment_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
     ST.priced_mentions_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
         inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", rollup_table=f"{out}/rollup",
-        tickers=_known_tickers(inp),
+        tickers=_known_tickers(inp), spread_to=_spread_to(spark, table_path(folder, "comment_log")),
     ).awaitTermination()
     return read_table(spark, f"{out}/rollup", ["window_start", "window_end", "ticker", "mentions", "avg_sentiment"])

@@ -26,14 +26,22 @@ from tickerpulse.sinks.result_table import ORDER_COL, upsert
 from tickerpulse.sources.words import Lexicon
 
 
-def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A message log read as a stream; ``path`` is a folder, a file or a glob."""
+def stream_messages(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread_to: int | None = None
+) -> DataFrame:
+    """A message log read as a stream; ``path`` is a folder, a file or a glob.
+
+    ``spread_to`` redistributes each micro-batch over that many tasks, for
+    logs stored as a few large files (a broker source has one partition per
+    topic partition and can split them itself).
+    """
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet"):
         path = path[:-1] + "[" + path[-1] + "]"
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def run_to_files(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -52,9 +60,9 @@ def run_to_console(rows: DataFrame, available_now: bool = True) -> StreamingQuer
     return writer.start()
 
 
-def quote_monitor(spark: SparkSession, log_path: str, out: str) -> DataFrame:
+def quote_monitor(spark: SparkSession, log_path: str, out: str, spread_to: int | None = None) -> DataFrame:
     """Decode the quote topic from the earliest offset into nine text fields; bounded run."""
-    rows = D.quote_monitor_rows(stream_messages(spark, log_path))
+    rows = D.quote_monitor_rows(stream_messages(spark, log_path, spread_to=spread_to))
     run_to_files(rows, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/sink")
 
@@ -71,13 +79,14 @@ def symbol_mentions_stream(
     out: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Scored symbol mentions of the comment stream, each distinct row emitted once.
 
     The de-duplication state has no time bound, as in the batch job: a
     redelivered message emits nothing new, whatever the micro-batch boundaries.
     """
-    parsed = D.parse_comment_log(stream_messages(spark, comment_log, max_files_per_trigger))
+    parsed = D.parse_comment_log(stream_messages(spark, comment_log, max_files_per_trigger, spread_to))
     matches = SM.symbol_matches(parsed, symbols, stop_words).dropDuplicates(SM.KEY)
     rows = matches.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon)).select(*SM.COLUMNS)
     return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint", available_now)
@@ -93,9 +102,10 @@ def quote_dedup_stream(
     delay: str = "2 hours",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Valid quotes, one per ticker and minute within the watermark (first arrival kept)."""
-    quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files_per_trigger))
+    quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files_per_trigger, spread_to))
     deduped = quotes.withWatermark("datetime", delay).dropDuplicatesWithinWatermark(["ticker", "datetime"])
     return run_to_files(deduped.drop("timestamp"), f"{out}/sink", f"{out}/checkpoint", available_now)
 
@@ -110,8 +120,9 @@ def _comment_mentions(
     delay: str,
     max_files: int | None,
     tickers: DataFrame | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
-    decoded = D.decode_comment_messages(stream_messages(spark, comment_log, max_files))
+    decoded = D.decode_comment_messages(stream_messages(spark, comment_log, max_files, spread_to))
     comments = with_final(decoded.where(F.col("id").isNotNull() & (F.trim("id") != "") & F.col("created_est").isNotNull()), stop_words)
     tokens = explode_tokens(comments, *[c for c in comments.columns if c != "tokens"], token="ticker")
     if tickers is not None:
@@ -120,8 +131,8 @@ def _comment_mentions(
     return tokens.withWatermark("created_est", delay)
 
 
-def _quotes(spark: SparkSession, quote_log: str, delay: str, max_files: int | None) -> DataFrame:
-    quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files))
+def _quotes(spark: SparkSession, quote_log: str, delay: str, max_files: int | None, spread_to: int | None = None) -> DataFrame:
+    quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files, spread_to))
     return quotes.select("ticker", "datetime", "quote", *CALENDAR_FIELDS).withWatermark("datetime", delay)
 
 
@@ -135,6 +146,7 @@ def interval_join_stream(
     tolerance_seconds: int = 60,
     max_files_per_trigger: int | None = None,
     tickers: DataFrame | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Watermarked stream-stream interval join of mentions and quotes.
 
@@ -143,16 +155,22 @@ def interval_join_stream(
     with a ``ticker`` column, such as the symbol universe) keeps ordinary
     words out of the join state.
     """
-    mentions = _comment_mentions(spark, comment_log, stop_words, comment_delay, max_files_per_trigger, tickers)
-    quotes = _quotes(spark, quote_log, quote_delay, max_files_per_trigger)
+    mentions = _comment_mentions(spark, comment_log, stop_words, comment_delay, max_files_per_trigger, tickers, spread_to)
+    quotes = _quotes(spark, quote_log, quote_delay, max_files_per_trigger, spread_to)
     return interval_join(mentions, quotes, tolerance_seconds)
 
 
 def interval_quote_join_stream(
-    spark: SparkSession, comment_log: str, quote_log: str, stop_words: Iterable[str], out: str, tickers: DataFrame | None = None
+    spark: SparkSession,
+    comment_log: str,
+    quote_log: str,
+    stop_words: Iterable[str],
+    out: str,
+    tickers: DataFrame | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """The interval join as a bounded stream into Parquet files."""
-    joined = interval_join_stream(spark, comment_log, quote_log, stop_words, tickers=tickers)
+    joined = interval_join_stream(spark, comment_log, quote_log, stop_words, tickers=tickers, spread_to=spread_to)
     rows = joined.select("id", "ticker", "created_est", "datetime", "quote")
     return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint")
 
@@ -176,6 +194,7 @@ def priced_mentions_stream(
     available_now: bool = True,
     rollup_table: str | None = None,
     tickers: DataFrame | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """The flagship as a stream: interval join, then a keyed upsert per micro-batch.
 
@@ -187,10 +206,13 @@ def priced_mentions_stream(
     hours are recomputed from the table after each upsert.
     """
     joined = interval_join_stream(
-        spark, comment_log, quote_log, stop_words, max_files_per_trigger=max_files_per_trigger, tickers=tickers
+        spark, comment_log, quote_log, stop_words, max_files_per_trigger=max_files_per_trigger, tickers=tickers,
+        spread_to=spread_to,
     )
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return  # a no-data batch that only advanced the watermark
         rows = priced_rows_of_batch(batch, lexicon)
         session = batch.sparkSession
         upsert(session, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
