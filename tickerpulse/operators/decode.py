@@ -19,8 +19,11 @@ MESSAGE_POSITION = ["topic", "partition", "offset", "timestamp"]
 
 
 def _parsed(log: DataFrame, schema, fields: list[str]) -> DataFrame:
-    # Parse once into a struct column; the fields are then read from it.
-    with_payload = log.select(*MESSAGE_POSITION, "key", "value", decode_object(F.col("value"), schema).alias("_payload"))
+    # Parse once into a struct column; the fields are then read from it. The
+    # parse sits in a one-element generator: filters on its result cannot be
+    # pushed below a generator, so they do not parse the JSON a second time.
+    parsed = F.explode(F.array(decode_object(F.col("value"), schema)))
+    with_payload = log.select(*MESSAGE_POSITION, "key", "value", parsed.alias("_payload"))
     return with_payload.select(
         *MESSAGE_POSITION,
         F.col("key").cast("string").alias("key"),
@@ -43,7 +46,8 @@ def malformed_messages(*logs: DataFrame) -> DataFrame:
     """Messages of any topic whose value is no UTF-8 text holding one JSON object."""
     out = None
     for log in logs:
-        parsed = log.select("topic", "partition", "offset", "key", "value", decode_object(F.col("value"), COMMENT_PAYLOAD).alias("_p"))
+        payload = F.explode(F.array(decode_object(F.col("value"), COMMENT_PAYLOAD)))
+        parsed = log.select("topic", "partition", "offset", "key", "value", payload.alias("_p"))
         bad = parsed.where(~is_json_object(F.col("value"), F.col("_p"))).select(
             "topic", "partition", "offset", F.col("key").cast("string").alias("key")
         )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.times import date_key, wall_parts
 from tickerpulse.operators.joins import broadcast_if_small
+from tickerpulse.operators.ordering import running_max_before
 
 POLL_ORDER = ["polled_at", "poll_id"]
 MAX_BROADCAST_POLLS = 1_000_000
@@ -68,9 +69,10 @@ def _mark_before(per_poll: DataFrame, partition: list[str], start) -> DataFrame:
 
 def ingest_global_mark(rows: DataFrame, start) -> DataFrame:
     """Rows emitted under one mark for all tickers, starting at instant ``start``."""
-    per_poll = rows.groupBy(*POLL_ORDER).agg(F.max("datetime").alias("newest"))
-    # The window runs over one row per poll, a sequence that grows with time only.
-    marks = _mark_before(per_poll, [], start).select("poll_id", "mark")
+    per_poll = rows.groupBy(*POLL_ORDER).agg(F.max("datetime").alias("newest")).withColumn("_all", F.lit(0))
+    # A running maximum over the whole poll sequence, taken in range slices.
+    scanned = running_max_before(per_poll, "_all", POLL_ORDER, "newest", "_earlier")
+    marks = scanned.select("poll_id", F.greatest(F.coalesce("_earlier", F.lit(start)), F.lit(start)).alias("mark"))
     emitted = rows.join(broadcast_if_small(marks, MAX_BROADCAST_POLLS), "poll_id")
     return emitted.where(F.col("datetime") > F.col("mark")).drop("mark")
 
