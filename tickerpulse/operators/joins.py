@@ -3,11 +3,13 @@
 A mention at time ``c`` matches every quote of its ticker with
 ``c - tolerance <= datetime <= c``. Spark has no range join, and an
 equi-join on the ticker alone tests the range on every same-ticker pair,
-which is quadratic for a popular ticker. Each quote therefore gets the time
-bucket ``floor(datetime / tolerance)``; a mention looks in its own bucket and
-the one before, and the join keys are ``(ticker, bucket)`` plus the exact
-range. A quote lives in one bucket, so no pair is produced twice, and a hot
-ticker is spread over as many join keys as it has minutes.
+which is quadratic for a popular ticker. Each mention therefore gets the time
+bucket ``floor(c / tolerance)``, and each quote is offered to its own bucket
+and the next one (the only buckets whose mentions it can match); the join
+keys are ``(ticker, bucket)`` plus the exact range. A mention lives in one
+bucket, so no pair is produced twice, a hot ticker is spread over as many
+join keys as it has minutes, and all matches of a mention meet in one
+partition, so the as-of pick that follows needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -49,35 +51,48 @@ def _bucket(ts, tolerance_seconds: int):
     return F.floor(F.unix_micros(ts) / F.lit(tolerance_seconds * MICROS_PER_SECOND))
 
 
+BUCKET = "_bucket"
+
+
 def interval_join(
     mentions: DataFrame,
     quotes: DataFrame,
     tolerance_seconds: int = 60,
     time_col: str = "created_est",
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Inner join of mentions to quotes of their ticker in ``[t - tolerance, t]``.
 
     ``mentions`` has ``ticker`` and ``time_col``; ``quotes`` has ``ticker``,
     ``datetime`` and ``quote`` (plus any other columns, which are kept). Both
-    bounds are inclusive; one mention can match several quotes.
+    bounds are inclusive; one mention can match several quotes. With
+    ``keep_bucket`` the mention's bucket stays as ``_bucket``, so a following
+    aggregation can group on it and reuse the join's partitioning.
     """
-    m = mentions.where(F.col(time_col).isNotNull()).withColumn("_b", _bucket(F.col(time_col), tolerance_seconds))
-    m = m.withColumn("_bucket", F.explode(F.array(F.col("_b") - 1, F.col("_b")))).drop("_b")
-    q = quotes.withColumn("_bucket", _bucket(F.col("datetime"), tolerance_seconds)).withColumnRenamed("ticker", "_qticker")
+    m = mentions.where(F.col(time_col).isNotNull()).withColumn(BUCKET, _bucket(F.col(time_col), tolerance_seconds))
+    own = _bucket(F.col("datetime"), tolerance_seconds)
+    q = quotes.withColumn(BUCKET, F.explode(F.array(own, own + 1))).withColumnRenamed("ticker", "_qticker")
     cond = (
         (F.col("ticker") == F.col("_qticker"))
-        & (m["_bucket"] == q["_bucket"])
+        & (m[BUCKET] == q[BUCKET])
         & (F.col("datetime") <= F.col(time_col))
         & (F.col("datetime") >= F.col(time_col) - F.make_dt_interval(secs=F.lit(tolerance_seconds)))
     )
-    return m.join(q, cond, "inner").drop("_bucket", "_qticker")
+    joined = m.join(q, cond, "inner").drop(q[BUCKET]).drop("_qticker")
+    return joined if keep_bucket else joined.drop(BUCKET)
 
 
 def asof_pick(joined: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
-    """Per ``keys``, the matched quote with the greatest datetime, then greatest quote."""
+    """Per ``keys``, the matched quote with the greatest datetime, then greatest quote.
+
+    When ``joined`` still has the join's ``_bucket`` (a function of the
+    mention time), it joins the grouping keys: the groups stay the same and
+    the join's partitioning on (ticker, bucket) already satisfies them.
+    """
     carry = carry or []
+    group = ["ticker", BUCKET, *[k for k in keys if k != "ticker"]] if BUCKET in joined.columns and "ticker" in keys else keys
     pick = F.max(F.struct("datetime", "quote", *carry)).alias("_q")
-    return joined.groupBy(*keys).agg(pick).select(*keys, "_q.*")
+    return joined.groupBy(*group).agg(pick).select(*keys, "_q.*")
 
 
 def without_quote(

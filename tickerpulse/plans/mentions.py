@@ -44,7 +44,9 @@ def ticker_mentions(comments: DataFrame, quotes: DataFrame, *keep: str) -> DataF
     return tokens.join(quoted_tickers(quotes), "ticker", "left_semi")
 
 
-def interval_matches(comments: DataFrame, quotes: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
+def interval_matches(
+    comments: DataFrame, quotes: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS, keep_bucket: bool = False
+) -> DataFrame:
     """Every (comment id, ticker, quote) with the quote in the mention's window.
 
     The distinct quotes feed both the ticker filter (whose size is checked
@@ -52,12 +54,12 @@ def interval_matches(comments: DataFrame, quotes: DataFrame, tolerance_seconds:
     """
     dq = distinct_quotes(quotes).persist(StorageLevel.MEMORY_AND_DISK)
     mentions = ticker_mentions(comments, dq, "id", "created_est")
-    return interval_join(mentions, dq, tolerance_seconds)
+    return interval_join(mentions, dq, tolerance_seconds, keep_bucket=keep_bucket)
 
 
 def asof_matches(comments: DataFrame, quotes: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """Per (comment id, ticker), the latest quote of the window, ties to the larger quote."""
-    joined = interval_matches(comments, quotes, tolerance_seconds)
+    joined = interval_matches(comments, quotes, tolerance_seconds, keep_bucket=True)
     return asof_pick(joined, ["id", "ticker", "created_est"], carry=CALENDAR_FIELDS)
 
 
@@ -109,7 +111,7 @@ def dedup_mentions_any_quote(comment_log: DataFrame, quote_log: DataFrame, stop_
     dq = distinct_quotes(decode_quote_messages(quote_log)).select("ticker", "datetime", "quote")
     position = ["partition", "offset"]
     mentions = ticker_mentions(comments, dq, *position, "created_est")
-    per_message = asof_pick(interval_join(mentions, dq), [*position, "ticker"])
+    per_message = asof_pick(interval_join(mentions, dq, keep_bucket=True), [*position, "ticker"])
     keys = [*COMMENT_FIELDS, "final"]
     joined = comments.select(*position, *keys).join(per_message, position)
     return asof_pick(joined, [*keys, "ticker"])
