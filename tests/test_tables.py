@@ -82,3 +82,21 @@ def test_result_table_ddl_and_symbol_csv(spark, scratch_dir):
         f.write("symbol,name\nAAPL,Apple\nIT ,Itheron\n")
     symbols = read_symbol_csv(spark, f"{scratch_dir}/symbols.csv")
     assert [r.symbol for r in symbols.collect()] == ["AAPL", "IT "]
+
+
+def test_flagship_replay_leaves_table_unchanged(spark, sf001, scratch_dir):
+    from tickerpulse.plans import mentions as M
+    from tickerpulse.plans.inputs import Inputs
+    from tickerpulse.schemas import RESULT_COLUMNS
+
+    inp = Inputs(spark, sf001)
+    rows = M.priced_mentions(inp.comment_log, inp.quote_log, inp.stop_words, inp.lexicon)
+    path = f"{scratch_dir}/priced"
+    args = dict(key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
+    upsert(spark, rows, path, unique_keys=True, **args)
+    first = read_table(spark, path, RESULT_COLUMNS).collect()
+    # Replay all of it, then a part of it.
+    upsert(spark, rows, path, **args)
+    upsert(spark, rows.where(F.pmod(F.hash("id"), F.lit(3)) == 0), path, **args)
+    again = read_table(spark, path, RESULT_COLUMNS)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.config import shared_dir
+
 SLICE = "_slice"
 
 
@@ -19,6 +21,7 @@ def sliced(df: DataFrame, order: list[str], partitions: int | None = None) -> Da
 
     The tagged rows are checkpointed, so every later use sees the same slices.
     """
+    shared_dir(df.sparkSession)  # the checkpoint goes to the shared folder
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     return ranged.withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
