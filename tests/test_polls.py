@@ -43,3 +43,17 @@ def test_unpivot_parts_and_revisions(spark):
     assert [(r.ticker, r.n_values, r.first_quote, r.last_quote) for r in revised] == [("aapl", 2, 1.0, 1.5)]
     latest = {(r.poll_id, r.ticker): r.latest.minute for r in P.latest_bar_time(rows).collect()}
     assert latest == {(1, "aapl"): 30, (2, "aapl"): 31, (2, "tsla"): 31}
+
+
+def test_csv_publisher_reads_no_file_twice(spark, scratch_dir):
+    from tickerpulse.plans.ingest import land_quotes, publish_landed_quotes
+
+    rows = new_quotes(spark, polls_df(spark))
+    landing, topic, ck = f"{scratch_dir}/landing", f"{scratch_dir}/topic", f"{scratch_dir}/ck"
+    land_quotes(rows.where("poll_id = 1"), landing)
+    publish_landed_quotes(spark, landing, topic, ck)
+    publish_landed_quotes(spark, landing, topic, ck)  # restart with nothing new
+    assert spark.read.parquet(topic).count() == 1
+    land_quotes(rows.where("poll_id = 2"), landing)
+    publish_landed_quotes(spark, landing, topic, ck)
+    assert spark.read.parquet(topic).count() == 3
