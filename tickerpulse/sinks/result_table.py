@@ -85,18 +85,17 @@ def upsert(
         .partitionBy(partition_col)
         .parquet(staging)
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         staged = spark.read.schema(merged.schema).parquet(staging)
         (
-            staged.write.mode("overwrite")
+            staged.sortWithinPartitions(partition_col, *cluster_cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", max_records_per_file)
             .partitionBy(partition_col)
             .parquet(path)
         )
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         delete_own(spark, staging)
 
 
