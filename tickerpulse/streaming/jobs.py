@@ -132,8 +132,10 @@ def _comment_mentions(
 
 
 def _quotes(spark: SparkSession, quote_log: str, delay: str, max_files: int | None, spread_to: int | None = None) -> DataFrame:
+    """Valid quotes, a redelivered (ticker, datetime, quote) counted once within the watermark."""
     quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files, spread_to))
-    return quotes.select("ticker", "datetime", "quote", *CALENDAR_FIELDS).withWatermark("datetime", delay)
+    watermarked = quotes.select("ticker", "datetime", "quote", *CALENDAR_FIELDS).withWatermark("datetime", delay)
+    return watermarked.dropDuplicatesWithinWatermark(["ticker", "datetime", "quote"])
 
 
 def interval_join_stream(
