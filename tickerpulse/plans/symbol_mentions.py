@@ -24,13 +24,20 @@ COLUMNS = [*KEY, "sentiment"]
 
 
 def symbol_matches(parsed_comments: DataFrame, symbols: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    """(comment fields, final, symbol) for every decodable message and listed symbol it mentions."""
-    cleaned = with_final(parsed_comments.where("decodable").select(*COMMENT_FIELDS), stop_words)
+    """Distinct (comment fields, final, symbol) rows of the decodable messages.
+
+    Messages are de-duplicated on their six fields first (``final`` follows
+    from the body), so each payload is shuffled once, with copies folded
+    before the shuffle; distinct messages times distinct tokens are then
+    distinct rows without a second de-duplication.
+    """
+    messages = parsed_comments.where("decodable").select(*COMMENT_FIELDS).dropDuplicates(COMMENT_FIELDS)
+    cleaned = with_final(messages, stop_words)
     tokens = explode_tokens(cleaned, *COMMENT_FIELDS, "final", token="symbol")
     return tokens.join(listed_symbols(symbols), "symbol", "inner").select(*KEY)
 
 
 def symbol_mentions(parsed_comments: DataFrame, symbols: DataFrame, stop_words: Iterable[str], lexicon: Lexicon) -> DataFrame:
     """Distinct scored symbol mentions."""
-    distinct = symbol_matches(parsed_comments, symbols, stop_words).dropDuplicates(KEY)
-    return distinct.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon)).select(*COLUMNS)
+    matches = symbol_matches(parsed_comments, symbols, stop_words)
+    return matches.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon)).select(*COLUMNS)

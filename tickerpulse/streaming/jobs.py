@@ -87,7 +87,7 @@ def symbol_mentions_stream(
     redelivered message emits nothing new, whatever the micro-batch boundaries.
     """
     parsed = D.parse_comment_log(stream_messages(spark, comment_log, max_files_per_trigger, spread_to))
-    matches = SM.symbol_matches(parsed, symbols, stop_words).dropDuplicates(SM.KEY)
+    matches = SM.symbol_matches(parsed, symbols, stop_words)
     rows = matches.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon)).select(*SM.COLUMNS)
     return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint", available_now)
 
