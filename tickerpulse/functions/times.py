@@ -62,11 +62,6 @@ def wall_parts(ts: Column, zone: str = EASTERN) -> dict[str, Column]:
     }
 
 
-def seconds_of_day(ts: Column, zone: str = EASTERN) -> Column:
-    """Seconds since wall-clock midnight in ``zone`` (fraction dropped)."""
-    return F.floor(F.pmod(wall_micros(ts, zone), F.lit(MICROS_PER_DAY)) / MICROS_PER_SECOND)
-
-
 def is_weekday(ts: Column, zone: str = EASTERN) -> Column:
     """True Monday to Friday in ``zone``."""
     return F.weekday(wall_date(ts, zone)) < 5

@@ -35,14 +35,6 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(MESSAGE).parquet(path))
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a message log folder of Parquet files, oldest first."""
-    reader = spark.readStream.schema(MESSAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def subscribe(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Stream one broker topic from the earliest offset (needs the Kafka connector)."""
     return (
