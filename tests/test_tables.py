@@ -100,3 +100,47 @@ def test_flagship_replay_leaves_table_unchanged(spark, sf001, scratch_dir):
     upsert(spark, rows.where(F.pmod(F.hash("id"), F.lit(3)) == 0), path, **args)
     again = read_table(spark, path, RESULT_COLUMNS)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
+
+
+def _write_folder(spark, folder, comments, quotes):
+    """A made-up data folder with the job's input tables."""
+    from helpers import CASE_MODIFIERS, CASE_VALENCE, messages
+
+    messages(spark, comments).write.parquet(f"{folder}/comment_log.parquet")
+    messages(spark, quotes, topic="stocks").write.parquet(f"{folder}/quote_log.parquet")
+    spark.createDataFrame([("is",)], "word string").write.parquet(f"{folder}/stopwords.parquet")
+    spark.createDataFrame(list(CASE_VALENCE.items()), "word string, valence double").write.parquet(f"{folder}/lexicon.parquet")
+    spark.createDataFrame(list(CASE_MODIFIERS.items()), "word string, kind string").write.parquet(f"{folder}/modifiers.parquet")
+
+
+def test_hourly_key_keeps_the_later_comment(spark, scratch_dir):
+    from helpers import comment, quote
+    from tickerpulse.plans import jobs as J
+
+    folder = f"{scratch_dir}/data"
+    _write_folder(
+        spark, folder,
+        [comment("c1", "2024-10-28 10:05:00", "AAPL good"), comment("c2", "2024-10-28 10:40:00", "AAPL bad")],
+        [quote("2024-10-28 10:05:00-04:00", "aapl", 100), quote("2024-10-28 10:40:00-04:00", "aapl", 101)],
+    )
+    by_comment = sorted((r.id, r.quote) for r in J.priced_mentions(spark, folder).collect())
+    hourly = [(r.id, r.quote, r.hour) for r in J.priced_mentions_hourly_table(spark, folder).collect()]
+    assert by_comment == [("c1", 100.0), ("c2", 101.0)]
+    assert hourly == [("c2", 101.0, 10)]
+
+
+def test_daily_session_bounds_and_weekend(spark, scratch_dir):
+    from helpers import comment, quote
+    from tickerpulse.plans import jobs as J
+
+    folder = f"{scratch_dir}/data"
+    _write_folder(
+        spark, folder,
+        [comment("open", "2024-11-04 09:30:00", "AAPL"), comment("close", "2024-11-04 16:00:00", "AAPL"),
+         comment("after", "2024-11-04 16:00:01", "AAPL"), comment("sat", "2024-11-02 12:00:00", "AAPL")],
+        [quote("2024-11-04 09:29:00-05:00", "aapl", 1), quote("2024-11-04 16:00:00-05:00", "aapl", 2),
+         quote("2024-11-02 12:00:00-04:00", "aapl", 3)],
+    )
+    weekday = sorted((r.id, r.quote) for r in J.daily_session_run(spark, folder).collect())
+    assert weekday == [("close", 2.0), ("open", 1.0)]
+    assert J.daily_session_run(spark, folder, day=dt.date(2024, 11, 2)).count() == 0
