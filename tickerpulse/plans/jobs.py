@@ -32,7 +32,7 @@ from tickerpulse.plans import ingest as I
 from tickerpulse.plans import mentions as M
 from tickerpulse.plans import symbol_mentions as SM
 from tickerpulse.plans.inputs import Inputs
-from tickerpulse.schemas import CALENDAR_FIELDS, RESULT_COLUMNS
+from tickerpulse.schemas import CALENDAR_FIELDS, HOURLY_ROLLUP, RESULT_COLUMNS, STORED_RESULT
 from tickerpulse.sinks.messages import write_quarantine
 from tickerpulse.sinks.result_table import ORDER_COL, read_table, upsert
 from tickerpulse.sources.message_log import SMALL_SCAN_PARTITIONS, read_log
@@ -62,24 +62,21 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of both topics whose value is no JSON object, written as a quarantine."""
     inp = Inputs(spark, folder)
     path = f"{run_dir(spark, 'malformed_messages')}/quarantine"
-    write_quarantine(D.malformed_messages(inp.comment_log, inp.quote_log), path)
-    return spark.read.parquet(path)
+    return write_quarantine(D.malformed_messages(inp.comment_log, inp.quote_log), path)
 
 
 def invalid_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable comment messages that fail a check, written as a quarantine."""
     inp = Inputs(spark, folder)
     path = f"{run_dir(spark, 'invalid_comments')}/quarantine"
-    write_quarantine(D.invalid_comments(inp.comment_log), path)
-    return spark.read.parquet(path)
+    return write_quarantine(D.invalid_comments(inp.comment_log), path)
 
 
 def invalid_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable quote messages without usable ticker, time or price, as a quarantine."""
     inp = Inputs(spark, folder)
     path = f"{run_dir(spark, 'invalid_quotes')}/quarantine"
-    write_quarantine(D.invalid_quotes(inp.quote_log), path)
-    return spark.read.parquet(path)
+    return write_quarantine(D.invalid_quotes(inp.quote_log), path)
 
 
 def unique_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +181,7 @@ def priced_mentions(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     rows = M.priced_mentions(inp.comment_log, inp.quote_log, inp.stop_words, inp.lexicon)
     table = _store_priced(spark, rows, "priced_mentions", inp)
-    return read_table(spark, table, RESULT_COLUMNS)
+    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
 
 
 def priced_mentions_hourly_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +197,7 @@ def priced_mentions_hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.withColumn("date", F.make_date("year", "month", "day")).withColumn(ORDER_COL, F.struct("created_est", "id"))
     table = f"{run_dir(spark, 'priced_mentions_hourly_table')}/table"
     upsert(spark, rows, table, key=key, partition_col="date", cluster_cols=["ticker", "datetime"])
-    return read_table(spark, table, RESULT_COLUMNS)
+    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
 
 
 def daily_session_run(
@@ -220,7 +217,7 @@ def daily_session_run(
     comments = comments.where((wall_date(F.col("created_est")) == F.lit(day)) & in_session(F.col("created_est"), open_time, close_time))
     rows = M.priced_rows(comments, D.decode_quote_messages(inp.quote_log), inp.lexicon)
     table = _store_priced(spark, rows, "daily_session_run", inp)
-    return read_table(spark, table, RESULT_COLUMNS)
+    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
 
 
 # ---------------------------------------------------------------- price polls
@@ -289,7 +286,7 @@ def priced_mentions_from_polls(spark: SparkSession, folder: str) -> DataFrame:
     rows = M.priced_rows(M.current_comments(inp.comment_log, inp.stop_words), quotes, inp.lexicon)
     table = f"{out}/table"
     upsert(spark, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
-    return read_table(spark, table, RESULT_COLUMNS)
+    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
 
 
 # ---------------------------------------------------------------- forum records
@@ -362,7 +359,7 @@ def skew_safe_layout(spark: SparkSession, folder: str, max_records_per_file: int
         spark, rows, table, key=["id", "ticker"], partition_col="date",
         cluster_cols=["ticker", "datetime", "id"], max_records_per_file=max_records_per_file, unique_keys=True,
     )
-    return read_table(spark, table, RESULT_COLUMNS)
+    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
 
 
 def ticker_history(
@@ -383,7 +380,7 @@ def ticker_history(
     # row groups of other tickers are skipped by their statistics.
     first_day = wall_date(lo)
     last_day = wall_date(hi + F.make_dt_interval(secs=F.lit(M.TOLERANCE_SECONDS)))
-    stored = spark.read.parquet(table).where(F.col("date").between(first_day, last_day)).select(*RESULT_COLUMNS)
+    stored = spark.read.schema(STORED_RESULT).parquet(table).where(F.col("date").between(first_day, last_day)).select(*RESULT_COLUMNS)
     picked = stored.where((F.col("ticker") == ticker.lower()) & (F.col("datetime") >= lo) & (F.col("datetime") < hi))
     picked = picked.select("id", "datetime", "created_est", "quote", "sentiment")
     numbered = global_ordinal(picked, ["datetime", "created_est", "id"])
@@ -429,27 +426,24 @@ def symbol_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = ST.symbol_mentions_stream(
         spark, log, inp.table("symbols"), inp.stop_words, inp.lexicon, out, spread_to=_spread_to(spark, log)
     )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/sink")
+    return query.result()
 
 
 def quote_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Quote messages de-duplicated by ticker and minute within a two-hour watermark."""
     out = run_dir(spark, "quote_dedup_stream")
     log = table_path(folder, "quote_log")
-    ST.quote_dedup_stream(spark, log, out, spread_to=_spread_to(spark, log)).awaitTermination()
-    return spark.read.parquet(f"{out}/sink")
+    return ST.quote_dedup_stream(spark, log, out, spread_to=_spread_to(spark, log)).result()
 
 
 def interval_quote_join_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The interval join as a watermarked stream-stream join, read back from its sink."""
     inp = Inputs(spark, folder)
     out = run_dir(spark, "interval_quote_join_stream")
-    ST.interval_quote_join_stream(
+    return ST.interval_quote_join_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"), inp.stop_words, out,
         tickers=_known_tickers(inp), spread_to=_spread_to(spark, table_path(folder, "comment_log")),
-    ).awaitTermination()
-    return spark.read.parquet(f"{out}/sink")
+    ).result()
 
 
 def _known_tickers(inp: Inputs) -> DataFrame:
@@ -466,7 +460,7 @@ def priced_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
         inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", tickers=_known_tickers(inp),
         spread_to=_spread_to(spark, table_path(folder, "comment_log")),
     ).awaitTermination()
-    return read_table(spark, f"{out}/table", RESULT_COLUMNS)
+    return read_table(spark, f"{out}/table", RESULT_COLUMNS, STORED_RESULT)
 
 
 def sentiment_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,4 +472,4 @@ def sentiment_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
         inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", rollup_table=f"{out}/rollup",
         tickers=_known_tickers(inp), spread_to=_spread_to(spark, table_path(folder, "comment_log")),
     ).awaitTermination()
-    return read_table(spark, f"{out}/rollup", ["window_start", "window_end", "ticker", "mentions", "avg_sentiment"])
+    return read_table(spark, f"{out}/rollup", ["window_start", "window_end", "ticker", "mentions", "avg_sentiment"], HOURLY_ROLLUP)

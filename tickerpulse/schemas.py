@@ -71,5 +71,20 @@ RESULT = T.StructType(
     ]
 )
 
+# The result table as stored: the result columns and the comment-date partition.
+STORED_RESULT = T.StructType(list(RESULT.fields) + [T.StructField("date", T.DateType())])
+
+# The hourly rollup table maintained by the priced stream.
+HOURLY_ROLLUP = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("mentions", T.LongType()),
+        T.StructField("avg_sentiment", T.DoubleType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+
 # Landing CSV columns of quote ingestion, all text.
 QUOTE_CSV = QUOTE_PAYLOAD

@@ -20,9 +20,10 @@ def publish_stream(messages: DataFrame, path: str, checkpoint: str, trigger_avai
     return writer.start()
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Write a quarantine beside a job's main output."""
+def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
+    """Write a quarantine beside a job's main output; return it read back (empty is fine)."""
     rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_landing_csv(rows: DataFrame, path: str, folder_cols: list[str]) -> None:

@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerpulse.sinks.fs import delete_own, exists
 
@@ -99,9 +100,14 @@ def upsert(
         delete_own(spark, staging)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The stored rows with the public columns only."""
-    return spark.read.parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """The stored rows with the public columns only.
+
+    With ``schema`` (the stored schema) an empty table reads as no rows
+    instead of failing schema inference.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).select(*columns)
 
 
 RESULT_DDL = """

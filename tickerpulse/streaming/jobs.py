@@ -10,9 +10,11 @@ everything present and stop; without it the query keeps running.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerpulse.functions.times import wall_date
@@ -21,7 +23,7 @@ from tickerpulse.operators.cleaning import explode_tokens, with_final
 from tickerpulse.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small, interval_join
 from tickerpulse.operators.sentiment import lexicon_sentiment
 from tickerpulse.plans import symbol_mentions as SM
-from tickerpulse.schemas import CALENDAR_FIELDS, MESSAGE, RESULT_COLUMNS
+from tickerpulse.schemas import CALENDAR_FIELDS, MESSAGE, RESULT_COLUMNS, STORED_RESULT
 from tickerpulse.sinks.result_table import ORDER_COL, upsert
 from tickerpulse.sources.words import Lexicon
 
@@ -44,12 +46,29 @@ def stream_messages(
     return stream.repartition(spread_to) if spread_to else stream
 
 
-def run_to_files(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+@dataclass
+class FileSinkRun:
+    """A started stream into Parquet files, with what is needed to read its output."""
+
+    query: StreamingQuery
+    sink: str
+    schema: T.StructType
+
+    def awaitTermination(self, timeout: int | None = None):
+        return self.query.awaitTermination(timeout) if timeout is not None else self.query.awaitTermination()
+
+    def result(self) -> DataFrame:
+        """Wait for a bounded run to end and read everything it wrote (empty is fine)."""
+        self.query.awaitTermination()
+        return self.query.sparkSession.read.schema(self.schema).parquet(self.sink)
+
+
+def run_to_files(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> FileSinkRun:
     """Append a stream to Parquet files (exactly once with the checkpoint)."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return FileSinkRun(writer.start(), sink, rows.schema)
 
 
 def run_to_console(rows: DataFrame, available_now: bool = True) -> StreamingQuery:
@@ -63,8 +82,7 @@ def run_to_console(rows: DataFrame, available_now: bool = True) -> StreamingQuer
 def quote_monitor(spark: SparkSession, log_path: str, out: str, spread_to: int | None = None) -> DataFrame:
     """Decode the quote topic from the earliest offset into nine text fields; bounded run."""
     rows = D.quote_monitor_rows(stream_messages(spark, log_path, spread_to=spread_to))
-    run_to_files(rows, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/sink")
+    return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint").result()
 
 
 # ---------------------------------------------------------------- comments x symbols
@@ -80,7 +98,7 @@ def symbol_mentions_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     spread_to: int | None = None,
-) -> StreamingQuery:
+) -> FileSinkRun:
     """Scored symbol mentions of the comment stream, each distinct row emitted once.
 
     The de-duplication state has no time bound, as in the batch job: a
@@ -103,7 +121,7 @@ def quote_dedup_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     spread_to: int | None = None,
-) -> StreamingQuery:
+) -> FileSinkRun:
     """Valid quotes, one per ticker and minute within the watermark (first arrival kept)."""
     quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files_per_trigger, spread_to))
     deduped = quotes.withWatermark("datetime", delay).dropDuplicatesWithinWatermark(["ticker", "datetime"])
@@ -170,7 +188,7 @@ def interval_quote_join_stream(
     out: str,
     tickers: DataFrame | None = None,
     spread_to: int | None = None,
-) -> StreamingQuery:
+) -> FileSinkRun:
     """The interval join as a bounded stream into Parquet files."""
     joined = interval_join_stream(spark, comment_log, quote_log, stop_words, tickers=tickers, spread_to=spread_to)
     rows = joined.select("id", "ticker", "created_est", "datetime", "quote")
@@ -241,7 +259,7 @@ def refresh_hourly_rollup(spark: SparkSession, table: str, rollup_table: str, to
     ``touched_windows`` has the hour ``window`` and the table's ``date``; the
     date prunes the stored partitions before the window filter.
     """
-    stored = spark.read.parquet(table).select("date", "ticker", "created_est", "sentiment")
+    stored = spark.read.schema(STORED_RESULT).parquet(table).select("date", "ticker", "created_est", "sentiment")
     dates = touched_windows.select("date").distinct()
     in_touched = (
         stored.join(dates, "date", "left_semi")
