@@ -53,6 +53,7 @@ class FileSinkRun:
     query: StreamingQuery
     sink: str
     schema: T.StructType
+    spark: SparkSession
 
     def awaitTermination(self, timeout: int | None = None):
         return self.query.awaitTermination(timeout) if timeout is not None else self.query.awaitTermination()
@@ -60,7 +61,7 @@ class FileSinkRun:
     def result(self) -> DataFrame:
         """Wait for a bounded run to end and read everything it wrote (empty is fine)."""
         self.query.awaitTermination()
-        return self.query.sparkSession.read.schema(self.schema).parquet(self.sink)
+        return self.spark.read.schema(self.schema).parquet(self.sink)
 
 
 def run_to_files(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> FileSinkRun:
@@ -68,7 +69,7 @@ def run_to_files(rows: DataFrame, sink: str, checkpoint: str, available_now: boo
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return FileSinkRun(writer.start(), sink, rows.schema)
+    return FileSinkRun(writer.start(), sink, rows.schema, rows.sparkSession)
 
 
 def run_to_console(rows: DataFrame, available_now: bool = True) -> StreamingQuery:
