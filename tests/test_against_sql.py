@@ -32,6 +32,8 @@ PAIRS = [
     (J.trending_tickers, OS.TRENDING_TICKERS_SQL),
     (J.mention_counts_by_ticker, OS.MENTION_COUNTS_BY_TICKER_SQL),
     (J.mentions_vs_returns, OS.MENTIONS_VS_RETURNS_SQL),
+    (J.thread_mentions, OS.THREAD_MENTIONS_SQL),
+    (J.author_activity, OS.AUTHOR_ACTIVITY_SQL),
     (J.skew_safe_layout, OS.SKEW_SAFE_LAYOUT_SQL),
     (J.ticker_history, OS.TICKER_HISTORY_SQL),
     (J.unpivot_price_polls, PS.UNPIVOT_PRICE_POLLS_SQL),

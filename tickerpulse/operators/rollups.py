@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.times import period_start
+from tickerpulse.functions.times import period_start, wall_date
 
 GRAINS = ("hour", "day", "week", "month")
 
@@ -74,3 +74,52 @@ def mentions_vs_returns(priced: DataFrame, quotes: DataFrame) -> DataFrame:
         "ticker", "period_start", F.coalesce("mentions", F.lit(0)).alias("mentions"), "avg_sentiment",
         "close", "hour_return", "next_hour_return",
     )
+
+
+def thread_of(permalink):
+    """Thread id of a permalink '/r/<forum>/comments/<thread>/<slug>/<id>/'; NULL if none."""
+    thread = F.regexp_extract(permalink, r"/comments/([^/]+)/", 1)
+    return F.when(thread != "", thread)
+
+
+def thread_mentions(priced: DataFrame) -> DataFrame:
+    """Priced mentions, distinct authors, mean sentiment and time span per thread and ticker.
+
+    One busy discussion thread can hold a large share of all comments; the
+    aggregation folds it map-side before the shuffle.
+    """
+    rows = priced.withColumn("thread", thread_of(F.col("permalink"))).where(F.col("thread").isNotNull())
+    return rows.groupBy("thread", "ticker").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_distinct("author").alias("authors"),
+        F.avg("sentiment").alias("avg_sentiment"),
+        F.min("created_est").alias("first_seen"),
+        F.max("created_est").alias("last_seen"),
+    )
+
+
+def author_activity(comments: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per author and Eastern day: comments, mean sentiment, priced mentions and distinct tickers.
+
+    ``comments`` are current comment versions with ``sentiment``; comments
+    without an author (deleted accounts) are left out. Heavy posters and bots
+    show up as authors whose mentions dominate a day.
+    """
+    day = wall_date(F.col("created_est"))
+    per_comment = (
+        comments.where(F.col("author").isNotNull())
+        .groupBy("author", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("comments"), F.avg("sentiment").alias("avg_sentiment"))
+    )
+    per_mention = (
+        priced.where(F.col("author").isNotNull())
+        .groupBy("author", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("ticker").alias("tickers"))
+    )
+    joined = per_comment.join(per_mention, ["author", "day"], "left")
+    return joined.select(
+        "author", "day", "comments",
+        F.coalesce("mentions", F.lit(0)).alias("mentions"),
+        F.coalesce("tickers", F.lit(0)).alias("tickers"),
+        "avg_sentiment",
+    )

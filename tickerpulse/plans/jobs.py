@@ -351,6 +351,20 @@ def mentions_vs_returns(spark: SparkSession, folder: str) -> DataFrame:
     return R.mentions_vs_returns(priced, D.decode_quote_messages(inp.quote_log))
 
 
+def thread_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced mentions per discussion thread and ticker."""
+    return R.thread_mentions(_priced(spark, folder))
+
+
+def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments, priced mentions, tickers and mean sentiment per author and Eastern day."""
+    inp = Inputs(spark, folder)
+    comments = M.current_comments(inp.comment_log, inp.stop_words)
+    scored = comments.withColumn("sentiment", lexicon_sentiment(F.col("final"), inp.lexicon))
+    priced = M.priced_rows(comments, D.decode_quote_messages(inp.quote_log), inp.lexicon)
+    return R.author_activity(scored, priced)
+
+
 def skew_safe_layout(spark: SparkSession, folder: str, max_records_per_file: int = 100_000) -> DataFrame:
     """Store priced mentions by date, hot tickers split over files, sorted for range reads."""
     rows = _priced(spark, folder)

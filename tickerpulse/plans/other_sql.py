@@ -120,3 +120,25 @@ hourly AS (
 )
 SELECT r.ticker, r.period_start, coalesce(h.mentions, 0) AS mentions, h.avg_sentiment, r.close, r.hour_return, r.next_hour_return
 FROM returns2 r LEFT JOIN hourly h ON h.ticker = r.ticker AND h.period_start = r.period_start"""
+
+THREAD_MENTIONS_SQL = _PRICED + r"""
+SELECT thread, ticker, count(*) AS mentions, count(DISTINCT author) AS authors, avg(sentiment) AS avg_sentiment,
+       min(created_est) AS first_seen, max(created_est) AS last_seen
+FROM (SELECT *, nullif(regexp_extract(permalink, '/comments/([^/]+)/', 1), '') AS thread FROM priced)
+WHERE thread IS NOT NULL GROUP BY thread, ticker"""
+
+AUTHOR_ACTIVITY_SQL = _PRICED + r""",
+comment_days AS (
+    SELECT c.author, CAST(timezone('America/New_York', timezone('UTC', c.created_est)) AS DATE) AS day, s.sentiment
+    FROM cleaned c JOIN scores s ON s.final = c.final WHERE c.author IS NOT NULL
+),
+per_comment AS (
+    SELECT author, day, count(*) AS comments, avg(sentiment) AS avg_sentiment FROM comment_days GROUP BY author, day
+),
+per_mention AS (
+    SELECT author, CAST(timezone('America/New_York', timezone('UTC', created_est)) AS DATE) AS day,
+           count(*) AS mentions, count(DISTINCT ticker) AS tickers
+    FROM priced WHERE author IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.author, c.day, c.comments, coalesce(m.mentions, 0) AS mentions, coalesce(m.tickers, 0) AS tickers, c.avg_sentiment
+FROM per_comment c LEFT JOIN per_mention m ON m.author = c.author AND m.day = c.day"""
