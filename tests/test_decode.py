@@ -92,3 +92,14 @@ def test_published_comment_messages_round_trip(spark, sf001, scratch_dir):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     aside = spark.read.parquet(f"{scratch_dir}/without_author")
     assert aside.where("author IS NOT NULL").count() == 0
+
+
+def test_forum_record_times_in_eastern_wall_clock(spark):
+    from tickerpulse.operators.forum import comment_records
+
+    # Made-up forum records: the two epochs are 01:30 daylight and 01:30 standard time.
+    rows = [("a", ("u1", "n"), 1699162200.0, 1, "/p", "x"), ("b", ("u2", "n"), 1699165800.75, 2, "/p", None),
+            ("c", None, 1699165800.0, 3, "/p", "y"), ("d", ("u3", "n"), 1600000000.0, 4, "/p", "z")]
+    forum = spark.createDataFrame(rows, "id string, author struct<id:string,name:string>, created_utc double, score int, permalink string, body string")
+    got = {r.id: (r.author, r.created_est, r.body) for r in comment_records(forum, "2023-01-01 00:00:00").collect()}
+    assert got == {"a": ("u1", "2023-11-05 01:30:00", "x"), "b": ("u2", "2023-11-05 01:30:00", None)}

@@ -94,12 +94,12 @@ def unpriced_mentions(comment_log: DataFrame, quote_log: DataFrame, stop_words:
 
 
 def dedup_mentions_any_quote(comment_log: DataFrame, quote_log: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    """The original de-duplication: per comment version and ticker, any one matching quote.
+    """De-duplication per comment version and ticker, keeping any one matching quote.
 
     Every decoded message with an event time takes part, not only the latest
     version. The join runs on message positions, so comment bodies never ride
     through the join shuffle; the kept quote is the greatest (datetime, quote)
-    of the matches, one of the answers the original could give.
+    of the matches, a deterministic choice among them.
     """
     decoded = decode_comment_messages(comment_log).where(F.col("created_est").isNotNull())
     comments = with_final(decoded, stop_words)
