@@ -1,5 +1,8 @@
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from helpers import comment, messages, quote
 from tickerpulse.operators import decode as D
 
@@ -103,3 +106,22 @@ def test_forum_record_times_in_eastern_wall_clock(spark):
     forum = spark.createDataFrame(rows, "id string, author struct<id:string,name:string>, created_utc double, score int, permalink string, body string")
     got = {r.id: (r.author, r.created_est, r.body) for r in comment_records(forum, "2023-01-01 00:00:00").collect()}
     assert got == {"a": ("u1", "2023-11-05 01:30:00", "x"), "b": ("u2", "2023-11-05 01:30:00", None)}
+
+
+_TEXT = st.text(alphabet=st.sampled_from(list("aZ09 _-@$\"\\\n\té\U0001F680")), max_size=12)
+_FIELD = st.one_of(st.none(), _TEXT, st.integers(min_value=-10**6, max_value=10**6))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["id", "author", "created_est", "score", "permalink", "body"]), _FIELD), min_size=1, max_size=8))
+def test_payload_fields_decode_as_sent(spark, payloads):
+    import json
+
+    log = messages(spark, [json.dumps(p).encode() for p in payloads])
+    rows = {r.offset: r for r in D.parse_comment_log(log).collect()}
+    for i, p in enumerate(payloads):
+        row = rows[i]
+        assert row.decodable
+        for field in ["id", "author", "permalink", "body"]:
+            value = p.get(field)
+            assert getattr(row, field) == (None if value is None else str(value))
