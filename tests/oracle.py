@@ -6,7 +6,6 @@ import math
 from collections import Counter
 
 import duckdb
-import pyarrow as pa
 
 TABLES = [
     "comment_log", "quote_log", "forum_comments", "price_polls", "symbols",

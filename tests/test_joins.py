@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from helpers import comment, messages, quote
 from tickerpulse.operators.decode import decode_quote_messages
 from tickerpulse.operators.joins import asof_pick, interval_join
