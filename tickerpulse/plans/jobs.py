@@ -55,7 +55,8 @@ def decoded_quote_messages(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "decode_quote_messages")
     inp = Inputs(spark, folder)
     write_quarantine(D.quote_quarantine(inp.quote_log), f"{out}/quarantine")
-    return D.decode_quote_messages(inp.quote_log).drop("timestamp")
+    quotes = D.decode_quote_messages(inp.quote_log)
+    return quotes.select("partition", "offset", "datetime", "ticker", "quote", *CALENDAR_FIELDS)
 
 
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
