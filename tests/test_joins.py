@@ -70,3 +70,19 @@ def test_dedup_keeps_one_of_its_matches(spark):
     quotes = messages(spark, [quote("2024-10-28 10:00:00-04:00", "aapl", 100), quote("2024-10-28 10:00:00-04:00", "aapl", 99)], topic="stocks")
     rows = M.dedup_mentions_any_quote(comments, quotes, []).collect()
     assert len(rows) == 1 and rows[0].quote in (99.0, 100.0)
+
+
+def test_salted_join_equals_unsalted_and_keeps_asof(spark):
+    # Made-up mentions of one hot ticker in a single minute, with quotes around it.
+    base = dt.datetime(2024, 10, 28, 14, 0)
+    mentions = [(f"m{i}", "hot", base + dt.timedelta(seconds=i % 60)) for i in range(300)]
+    quotes = [("hot", base - dt.timedelta(seconds=30), 1.0), ("hot", base + dt.timedelta(seconds=20), 2.0),
+              ("hot", base + dt.timedelta(seconds=20), 3.0), ("cold", base, 9.0)]
+    mdf = spark.createDataFrame(mentions, "id string, ticker string, created_est timestamp")
+    qdf = spark.createDataFrame(quotes, "ticker string, datetime timestamp, quote double")
+    plain = sorted(map(tuple, interval_join(mdf, qdf).collect()))
+    salted = sorted(map(tuple, interval_join(mdf, qdf, salts=8).collect()))
+    assert salted == plain and len(plain) > 300
+    keys = ["id", "ticker", "created_est"]
+    picked = sorted(map(tuple, asof_pick(interval_join(mdf, qdf, salts=8, keep_bucket=True), keys).collect()))
+    assert picked == sorted(map(tuple, asof_pick(interval_join(mdf, qdf), keys).collect()))

@@ -52,6 +52,7 @@ def _bucket(ts, tolerance_seconds: int):
 
 
 BUCKET = "_bucket"
+SALT = "_salt"
 
 
 def interval_join(
@@ -60,6 +61,8 @@ def interval_join(
     tolerance_seconds: int = 60,
     time_col: str = "created_est",
     keep_bucket: bool = False,
+    salts: int = 1,
+    salt_key: str = "id",
 ) -> DataFrame:
     """Inner join of mentions to quotes of their ticker in ``[t - tolerance, t]``.
 
@@ -68,17 +71,30 @@ def interval_join(
     bounds are inclusive; one mention can match several quotes. With
     ``keep_bucket`` the mention's bucket stays as ``_bucket``, so a following
     aggregation can group on it and reuse the join's partitioning.
+
+    ``salts`` > 1 splits every (ticker, minute) key further: a mention takes
+    the salt ``hash(salt_key) mod salts`` and each quote is offered to every
+    salt, so a minute in which one ticker holds a large share of all
+    mentions spreads over that many tasks. The salt follows the mention's
+    key, so the as-of groups stay the same.
     """
     m = mentions.where(F.col(time_col).isNotNull()).withColumn(BUCKET, _bucket(F.col(time_col), tolerance_seconds))
     own = _bucket(F.col("datetime"), tolerance_seconds)
     q = quotes.withColumn(BUCKET, F.explode(F.array(own, own + 1))).withColumnRenamed("ticker", "_qticker")
+    cond = (F.col("ticker") == F.col("_qticker")) & (m[BUCKET] == q[BUCKET])
+    if salts > 1:
+        m = m.withColumn(SALT, F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salts)).cast("int"))
+        q = q.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        cond = cond & (m[SALT] == q[SALT])
     cond = (
-        (F.col("ticker") == F.col("_qticker"))
-        & (m[BUCKET] == q[BUCKET])
+        cond
         & (F.col("datetime") <= F.col(time_col))
         & (F.col("datetime") >= F.col(time_col) - F.make_dt_interval(secs=F.lit(tolerance_seconds)))
     )
     joined = m.join(q, cond, "inner").drop(q[BUCKET]).drop("_qticker")
+    if salts > 1:
+        joined = joined.drop(q[SALT])
+        joined = joined if keep_bucket else joined.drop(SALT)
     return joined if keep_bucket else joined.drop(BUCKET)
 
 
@@ -90,7 +106,8 @@ def asof_pick(joined: DataFrame, keys: list[str], carry: list[str] | None = None
     the join's partitioning on (ticker, bucket) already satisfies them.
     """
     carry = carry or []
-    group = ["ticker", BUCKET, *[k for k in keys if k != "ticker"]] if BUCKET in joined.columns and "ticker" in keys else keys
+    join_keys = [c for c in ("ticker", BUCKET, SALT) if c in joined.columns]
+    group = [*join_keys, *[k for k in keys if k != "ticker"]] if BUCKET in join_keys and "ticker" in keys else keys
     pick = F.max(F.struct("datetime", "quote", *carry)).alias("_q")
     return joined.groupBy(*group).agg(pick).select(*keys, "_q.*")
 

@@ -44,17 +44,27 @@ def ticker_mentions(comments: DataFrame, quotes: DataFrame, *keep: str) -> DataF
 
 
 def interval_matches(
-    comments: DataFrame, quotes: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS, keep_bucket: bool = False
+    comments: DataFrame,
+    quotes: DataFrame,
+    tolerance_seconds: int = TOLERANCE_SECONDS,
+    keep_bucket: bool = False,
+    salts: int = 1,
 ) -> DataFrame:
-    """Every (comment id, ticker, quote) with the quote in the mention's window."""
+    """Every (comment id, ticker, quote) with the quote in the mention's window.
+
+    ``salts`` > 1 splits each (ticker, minute) join key further, for data in
+    which one ticker's minute holds a large share of all mentions.
+    """
     dq = distinct_quotes(quotes)
     mentions = ticker_mentions(comments, dq, "id", "created_est")
-    return interval_join(mentions, dq, tolerance_seconds, keep_bucket=keep_bucket)
+    return interval_join(mentions, dq, tolerance_seconds, keep_bucket=keep_bucket, salts=salts)
 
 
-def asof_matches(comments: DataFrame, quotes: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
+def asof_matches(
+    comments: DataFrame, quotes: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS, salts: int = 1
+) -> DataFrame:
     """Per (comment id, ticker), the latest quote of the window, ties to the larger quote."""
-    joined = interval_matches(comments, quotes, tolerance_seconds, keep_bucket=True)
+    joined = interval_matches(comments, quotes, tolerance_seconds, keep_bucket=True, salts=salts)
     return asof_pick(joined, ["id", "ticker", "created_est"], carry=CALENDAR_FIELDS)
 
 
@@ -63,13 +73,15 @@ def priced_rows(
     quotes: DataFrame,
     lexicon: Lexicon,
     tolerance_seconds: int = TOLERANCE_SECONDS,
+    salts: int = 1,
 ) -> DataFrame:
     """The priced-mention rows, with the table's partition date and merge order.
 
     ``comments`` are current comment versions with ``final`` and ``tokens``;
-    ``quotes`` are valid quotes with calendar parts.
+    ``quotes`` are valid quotes with calendar parts; ``salts`` as in
+    :func:`interval_matches`.
     """
-    picked = asof_matches(comments, quotes, tolerance_seconds).drop("created_est")
+    picked = asof_matches(comments, quotes, tolerance_seconds, salts).drop("created_est")
     scored = comments.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon))
     joined = scored.join(picked, "id", "inner")
     order = F.struct("timestamp", "partition", "offset", "datetime", "quote")
