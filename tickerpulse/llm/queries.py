@@ -5,9 +5,13 @@ Each function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerpulse.llm.near_duplicates import near_duplicates
+from tickerpulse.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +21,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 % or more."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
