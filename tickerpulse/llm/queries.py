@@ -9,9 +9,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tickerpulse.llm.near_duplicates import near_duplicates
 from tickerpulse.llm.packing import pack_documents
+from tickerpulse.llm.token_counts import count_tokens, ranked_scores
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +30,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(_table(spark, folder, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document, over a public vocabulary of 32,000 pieces."""
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return count_tokens(_table(spark, folder, "documents"), ranked_scores(pieces))
