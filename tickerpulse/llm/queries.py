@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tickerpulse.llm.languages import identify_languages, language_profiles
 from tickerpulse.llm.near_duplicates import near_duplicates
 from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.token_counts import count_tokens, ranked_scores
@@ -37,3 +38,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     return count_tokens(_table(spark, folder, "documents"), ranked_scores(pieces))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out from training."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    profiles = language_profiles(documents.where(~held_out), "text", "lang")
+    texts = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return identify_languages(texts, profiles).drop("text")
