@@ -11,10 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tickerpulse.llm.fingerprints import fingerprint_edits
 from tickerpulse.llm.languages import identify_languages, language_profiles
 from tickerpulse.llm.near_duplicates import near_duplicates
 from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.token_counts import count_tokens, ranked_scores
+from tickerpulse.llm.url_filters import judge_urls
+
+#: Hosts and paths that the page crawl takes or leaves.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +58,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language_profiles(documents.where(~held_out), "text", "lang")
     texts = documents.select("doc_id", held_out.alias("held_out"), "text")
     return identify_languages(texts, profiles).drop("text")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the longest URL rule that fits each page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of copies whose last third is replaced."""
+    return fingerprint_edits(_table(spark, folder, "documents"))
