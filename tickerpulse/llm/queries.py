@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -15,6 +15,8 @@ from tickerpulse.llm.fingerprints import fingerprint_edits
 from tickerpulse.llm.languages import identify_languages, language_profiles
 from tickerpulse.llm.near_duplicates import near_duplicates
 from tickerpulse.llm.packing import pack_documents
+from tickerpulse.llm.personal_data import find_personal_data
+from tickerpulse.llm.quality import judge_quality
 from tickerpulse.llm.token_counts import count_tokens, ranked_scores
 from tickerpulse.llm.url_filters import judge_urls
 
@@ -69,3 +71,23 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of copies whose last third is replaced."""
     return fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return judge_quality(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, all spans, and a checksum of the fixed kinds."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    fixed = ["email", "ip", "card", "phone"]
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["stop"]))
+
+    def listed(kinds: list[str]) -> Column:
+        return F.array_join(F.concat(*map(named, kinds)), ",")
+
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in fixed]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed([*fixed, "secret"]).alias("spans"))
