@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tickerpulse.llm.fingerprints import fingerprint_edits
 from tickerpulse.llm.languages import identify_languages, language_profiles
+from tickerpulse.llm.line_dedup import drop_repeated_lines
 from tickerpulse.llm.near_duplicates import near_duplicates
 from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.personal_data import find_personal_data
@@ -91,3 +92,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in fixed]
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed([*fixed, "secret"]).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without lines that repeat an earlier line but for one word."""
+    return drop_repeated_lines(_table(spark, folder, "documents"))
