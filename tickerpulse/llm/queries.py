@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tickerpulse.llm.fingerprints import fingerprint_edits
 from tickerpulse.llm.languages import identify_languages, language_profiles
 from tickerpulse.llm.line_dedup import drop_repeated_lines
+from tickerpulse.llm.mixing import keyword_topic, mix_sources
 from tickerpulse.llm.near_duplicates import near_duplicates
 from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.personal_data import find_personal_data
@@ -29,6 +30,8 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
+#: Topics by the words that mark them; other texts are general.
+TOPICS = {"legal": r"(?i)\blicen[cs]e", "contact": r"@[A-Za-z0-9-]+\.|\+[0-9]"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +100,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without lines that repeat an earlier line but for one word."""
     return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is drawn for a balanced mix of sources, languages and topics, and whether it is."""
+    documents = _table(spark, folder, "documents")
+    mixed = mix_sources(documents, keyword_topic(F.col("text"), TOPICS))
+    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "weight", "sampled")
