@@ -9,6 +9,7 @@ length to take.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,11 +26,12 @@ from tickerpulse.llm.words import text_slices
 WINDOW_TOKENS = 4_000_000
 
 
-def fill(counts: dict[int, int], room: int) -> dict[int, int]:
-    """How many pieces of each length fill ``room`` best, of ``counts`` pieces by length."""
+def fill(lengths: list[int], counts: dict[int, int], room: int) -> dict[int, int]:
+    """How many pieces of each length fill ``room`` best, of ``counts`` pieces by length; ``lengths`` are in order."""
     reach, steps = 1, []
     mask = (2 << room) - 1
-    for length in sorted((x for x in counts if x <= room), reverse=True):
+    for at in range(bisect_right(lengths, room) - 1, -1, -1):
+        length = lengths[at]
         left, k = min(counts[length], room // length), 1
         while left:  # 1, 2, 4, ... pieces at once reach every number of them
             k = min(k, left)
@@ -68,22 +70,26 @@ class Packer:
         they follow one another; a cut closes each sequence, and the rest is
         cut at powers of two, which need no padding.
         """
-        counts = {length: len(pieces) for length, pieces in self.waiting.items()}
-        rest: list[tuple] = []
-        while counts:
-            longest = max(counts)
+        counts = {length: len(pieces) for length, pieces in self.waiting.items() if pieces}
+        lengths, rest = sorted(counts), []
+        while lengths:
+            longest = lengths[-1]
             counts[longest] -= 1
-            taken = fill({k: n for k, n in counts.items() if n}, self.capacity - longest)
+            taken = fill(lengths, counts, self.capacity - longest)
             counts[longest] += 1
             taken[longest] += 1
             exact = sum(k * n for k, n in taken.items()) == self.capacity
-            for _ in range(min(counts[k] // n for k, n in taken.items() if n) if exact else 1):
+            times = min(counts[k] // n for k, n in taken.items()) if exact else 1
+            for _ in range(times):
                 pieces = [self.waiting[k].pop() for k, n in taken.items() for _ in range(n)]
                 if exact:
                     yield pieces
                 else:
                     rest += pieces
-            counts = {length: len(pieces) for length, pieces in self.waiting.items() if pieces}
+            for k, n in taken.items():
+                counts[k] -= n * times
+                if not counts[k]:
+                    del lengths[bisect_left(lengths, k)]
         self.waiting.clear()
         if last:
             yield from self._cut(rest)

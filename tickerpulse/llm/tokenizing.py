@@ -6,17 +6,16 @@ distinct word is encoded once and texts are put together from the words' ids.
 
 from __future__ import annotations
 
-import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickerpulse.llm.words import Words, split_words
+from tickerpulse.llm.words import Words, letters, split_words, utf8
 
 CACHED_WORDS = 1_000_000
-#: Lower-case Latin letters, and one full stop or comma that ends a word.
-_PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+#: Words encoded as one text.
 _BATCH = 2000
 
 
@@ -35,49 +34,47 @@ class WordEncoder:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.at = np.zeros(CACHED_WORDS + 1, np.int64)
 
-    def _add(self, hashes: list[int], ids: list[np.ndarray]) -> None:
-        n, flat = len(self.slot), np.concatenate(ids)
-        ends = self.at[n] + np.cumsum([len(x) for x in ids])
-        if n + len(ids) >= len(self.at):
-            self.at = np.concatenate([self.at, np.zeros(n + len(ids), np.int64)])
+    def _add(self, hashes: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember the ids of new words; ``ids`` has them in a row."""
+        n = len(self.slot)
+        ends = self.at[n] + np.cumsum(sizes)
+        if n + len(sizes) >= len(self.at):
+            self.at = np.concatenate([self.at, np.zeros(n + len(sizes), np.int64)])
         if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.at[n]], np.zeros(max(len(self.ids), len(flat)), np.uint32)])
-        self.ids[self.at[n] : ends[-1]] = flat
-        self.at[n + 1 : n + 1 + len(ids)] = ends
-        self.slot.update(zip(hashes, range(n, n + len(ids)), strict=True))
+            self.ids = np.concatenate([self.ids[: self.at[n]], np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+        self.ids[self.at[n] : ends[-1]] = ids
+        self.at[n + 1 : n + 1 + len(sizes)] = ends
+        self.slot.update(zip(hashes, range(n, n + len(sizes)), strict=True))
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word. Plain words go through the tokenizer as one text and are told apart by word ends."""
-        plain, other = {"a": 0}, []
-        parts = []
-        for i, word in enumerate(words):
-            if found := _PLAIN.fullmatch(word.lower()):
-                parts.append((i, plain.setdefault(found[1], len(plain)), found[2]))
-            else:
-                other.append(i)
-        known, pending = [], list(plain)
-        for at in range(0, len(pending), _BATCH):
-            ids = np.array(self.tokenizer.encode(" ".join(pending[at : at + _BATCH]), add_special_tokens=False).ids, np.uint32)
-            known += np.split(ids, np.flatnonzero(self.ends_word[ids])[:-1] + 1)
-        marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, np.uint32) for m in ".,"}
-        out: list[np.ndarray] = [known[0]] * len(words)
-        for i, k, mark in parts:
-            out[i] = np.concatenate([known[k], marks[mark]]) if mark else known[k]
-        for i, x in zip(other, self.tokenizer.encode_batch([words[i] for i in other], add_special_tokens=False), strict=True):
-            out[i] = np.array(x.ids, np.uint32)
-        return out
+    def _learn(self, words: Words, new: np.ndarray) -> None:
+        """Encode the words numbered ``new``. Those of Latin letters go together as one text and are told apart by word ends."""
+        other = np.concatenate([[0], np.cumsum(~letters(words.data))])
+        plain = other[words.stop[new]] == other[words.start[new]]
+        raw, together = words.data.tobytes(), new[plain]
+        for at in range(0, len(together), _BATCH):
+            some = together[at : at + _BATCH]
+            text = b" ".join([raw[a:b] for a, b in zip(words.start[some].tolist(), words.stop[some].tolist(), strict=True)]).decode()
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            self._add(words.hash[some].tolist(), ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        alone = new[~plain]
+        if len(alone):
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast([words.text(i) for i in alone], add_special_tokens=False)]
+            self._add(words.hash[alone].tolist(), np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and the n + 1 offsets of the texts."""
-        words: Words = split_words(texts)
+        # Letter case matters to special tokens alone, which begin with "<".
+        words = split_words(texts, lower=not (utf8(texts)[0] == ord("<")).any(), marks=True)
         distinct, where, back = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.slot) + len(distinct) > CACHED_WORDS and self.slot:
             self._forget()
         keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.slot]
-        if new:
-            self._add([keys[k] for k in new], self._encode_words([words.text(i) for i in where[new]]))
-        slots = np.fromiter(map(self.slot.__getitem__, keys), np.int64, len(keys))[back]
+        slots = np.fromiter(map(self.slot.get, keys, repeat(-1)), np.int64, len(keys))
+        new = slots < 0
+        if new.any():
+            self._learn(words, where[new])
+            slots[new] = [self.slot[h] for h in distinct[new].tolist()]
+        slots = slots[back]
         begin, size = self.at[slots], self.at[slots + 1] - self.at[slots]
         ends = np.concatenate([[0], np.cumsum(size)])
         flat = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]

@@ -82,8 +82,21 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of ``texts``; ``lower`` folds A-Z to a-z first."""
+def letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to Latin letters (A-Z, a-z, À-ÿ)."""
+    out = ((data | 0x20) >= 97) & ((data | 0x20) <= 122)
+    accented = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    out[:-1] |= accented
+    out[1:] |= accented
+    return out
+
+
+def split_words(texts: pa.Array, lower: bool = False, marks: bool = False) -> Words:
+    """All words of ``texts``.
+
+    ``lower`` folds A-Z to a-z first. ``marks`` makes a full stop or comma
+    between a Latin letter and the end of a word a word of its own.
+    """
     data, at = utf8(texts)
     if lower:
         data = _LOWER[data]
@@ -95,6 +108,9 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     opens[1:] &= ~word[:-1] | edge[1:-1]
     closes = word.copy()
     closes[:-1] &= ~word[1:] | edge[1:-1]
+    if marks and n > 1:
+        at_end = np.flatnonzero(closes[1:] & ~opens[1:] & ((data[1:] == 46) | (data[1:] == 44)) & letters(data)[:-1]) + 1
+        opens[at_end] = closes[at_end - 1] = True
     start, stop = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, n), out=sums[1:])
