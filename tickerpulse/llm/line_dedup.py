@@ -23,7 +23,7 @@ MIN_WORDS = 8
 
 def _line(text: Column) -> Column:
     """A line without white space around it."""
-    return F.regexp_replace(text, r"^[ \x09-\x0D]+|[ \x09-\x0D]+$", "")
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
 
 
 def _half_keys(line: Column, words: Column) -> Column:
@@ -63,21 +63,26 @@ def _variants(words: Column, low: Column, high: Column) -> Column:
     up in blocks of about the square root of the length, which keeps long lines
     cheap. Place -1 stands for the whole line.
     """
-    moved = F.transform(F.slice(words, 2, F.size(words)), lambda w, k: F.xxhash64(w, k))
-    changes = F.zip_with(F.slice(F.transform(words, lambda w, k: F.xxhash64(w, k)), 1, F.size(words) - 1), moved, lambda a, b: a.bitwiseXOR(b))
     block = F.ceil(F.sqrt(F.size(words))).cast("int")
+    hashed = F.transform(words, lambda w, k: F.xxhash64(w, k))
+    moved = F.transform(F.slice(words, 2, F.size(words)), lambda w, k: F.xxhash64(w, k))
+    terms = F.concat(F.array(_xor(moved)), F.zip_with(F.slice(hashed, 1, F.size(words) - 1), moved, lambda a, b: a.bitwiseXOR(b)))
 
     def listed(terms: Column) -> Column:
-        starts = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / block).cast("int")), lambda b: _xor(F.slice(terms, 1, b * block)).bitwiseXOR(_xor(moved)))
-        return let(starts, lambda s: F.transform(F.sequence(low, high), lambda k: F.struct(k.alias("place"), F.get(s, F.floor(k / block).cast("int")).bitwiseXOR(_xor(F.slice(terms, k - k % block + 1, k % block))).alias("variant"))))
+        """The variant at place k is the XOR of the first k + 1 terms."""
+        sums = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / block).cast("int")), lambda b: _xor(F.slice(terms, 1, b * block)))
+        return let(sums, lambda s: F.transform(F.sequence(low, high), lambda k: one(terms, s, k)))
+
+    def one(terms: Column, sums: Column, k: Column) -> Column:
+        rest = _xor(F.slice(terms, k + 1 - k % block, k % block + 1))
+        return F.struct(k.alias("place"), F.get(sums, F.floor(k / block).cast("int")).bitwiseXOR(rest).alias("variant"))
 
-    whole = F.struct(F.lit(-1).alias("place"), _xor(F.transform(words, lambda w, k: F.xxhash64(w, k))).alias("variant"))
-    return F.array_append(let(changes, listed), whole)
+    return F.array_append(let(terms, listed), F.struct(F.lit(-1).alias("place"), _xor(hashed).alias("variant")))
 
 
-def _without(line: Column, place: Column) -> Column:
-    """The words of ``line`` without the one at ``place``; all of them at place -1."""
-    return F.filter(F.split(line, " "), lambda w, k: k != place)
+def _without(words: Column, place: Column) -> Column:
+    """``words`` without the one at ``place``; all of them at place -1."""
+    return F.filter(words, lambda w, k: k != place)
 
 
 def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -89,10 +94,10 @@ def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col:
     places = stored(lines.join(suspects, "name").groupBy("name").agg(F.min("at").alias("at"), F.any_value("begin").alias("begin"), F.any_value("only_begin").alias("only_begin")), "suspect-lines")
     wanted = places.select(F.col("at.id").alias(id_col)).distinct()
     texts = _lines(documents.join(wanted, documents[id_col].eqNullSafe(wanted[id_col]), "left_semi"), id_col, text_col).dropDuplicates(["at"])
-    found = stored(places.join(texts, "at"), "suspect-texts")
+    spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = stored(places.join(texts, "at").withColumn("words", F.split("line", " ")).drop("line").repartition(spread), "suspect-texts")
 
-    words = F.split("line", " ")
-    n = F.size(words)
+    words, n = F.col("words"), F.size("words")
     middle = F.floor((n - 1) / 2).cast("int")
     low, high = F.when(F.col("only_begin"), middle).otherwise(0), F.when(F.col("begin"), n - 1).otherwise(middle)
     listed = stored(found.select("at", F.inline(_variants(words, low, high))), "line-variants")
@@ -106,9 +111,9 @@ def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col:
         .unionByName(listed.where("place = -1").join(cut, "variant"))
         .where("earlier < at")
     )
-    earlier = found.select(F.col("at").alias("earlier"), F.col("line").alias("earlier_line"))
-    both = pairs.join(found.select("at", "line"), "at").join(earlier, "earlier")
-    return both.where(_without(F.col("line"), F.col("place")) == _without(F.col("earlier_line"), F.col("other"))).select("at").distinct()
+    earlier = found.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
+    both = pairs.join(found.select("at", "words"), "at").join(earlier, "earlier")
+    return both.where(_without(F.col("words"), F.col("place")) == _without(F.col("earlier_words"), F.col("other"))).select("at").distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
