@@ -5,7 +5,8 @@ Two documents are linked when their sets of word shingles overlap enough
 samples name the candidates. The samples are also folded into an odd sketch, a
 bitmap in which every sample flips one bit: the bits in which two sketches
 differ count the samples that differ, so candidates far below the threshold
-drop out by a few XORs before their full sets are compared.
+drop out by a few XORs. A larger bitmap of the whole set settles most of the
+rest before full sets are compared.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.components import connected_components
@@ -25,6 +28,8 @@ from tickerpulse.llm.words import mix, powers, split_words, text_slices
 
 ROWS = 6
 SKETCH_WORDS = 8
+#: 64-bit words of the parity bitmap of a whole set.
+PARITY_WORDS = 32
 MISS = 1e-6
 _ORDER = 0xD1342543DE82EF95
 
@@ -77,8 +82,12 @@ def minhash(shingles: np.ndarray, samples: int) -> np.ndarray:
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """Parity of the number of (position, sample) pairs that hash to each bit."""
-    spot = mix(samples.astype(np.uint64) + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32)))
-    odd = np.bincount((spot % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return parity(mix(samples.astype(np.uint64) + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32))), SKETCH_WORDS)
+
+
+def parity(items: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """A bitmap in which every item flips the bit that it hashes to."""
+    odd = np.bincount((items.view(np.uint64) % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -117,7 +126,7 @@ def _signatures(documents: DataFrame, id_col: str, text_col: str, percent: int,
 
 
 def _full_sets(documents: DataFrame, id_col: str, text_col: str, wanted: DataFrame, width: int) -> DataFrame:
-    """``(node, items)``: the whole shingle set of every wanted ``(id, node)``."""
+    """``(node, items, parity)``: the whole shingle set of every wanted ``(id, node)``, and its parity bitmap."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,10 +134,10 @@ def _full_sets(documents: DataFrame, id_col: str, text_col: str, wanted: DataFra
                 sets = [s.view(np.int64) for s in shingle_sets(texts, width)]
                 names = batch.column(0).slice(at, len(texts))
                 same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() == x.as_py() for s, x in zip(sets, names, strict=True)]
-                yield pa.RecordBatch.from_arrays([names, pa.array(sets, pa.list_(pa.int64()))], ["node", "items"]).filter(pa.array(same))
+                yield pa.RecordBatch.from_arrays([names, pa.array(sets, pa.list_(pa.int64())), pa.array(list(map(parity, sets)), pa.list_(pa.int64()))], ["node", "items", "parity"]).filter(pa.array(same))
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.join(wanted, "id").select("node", "text").mapInArrow(gather, "node binary, items array<long>")
+    return texts.join(wanted, "id").select("node", "text").mapInArrow(gather, "node binary, items array<long>, parity array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -140,11 +149,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
-def _alike(percent: int):
-    """Whether two members x and y can reach the threshold by set size and sketch."""
-    differ = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+def _differing_bits(name: str, words: int) -> Column:
+    return reduce(add, (F.bit_count(F.col(f"x.{name}")[i].bitwiseXOR(F.col(f"y.{name}")[i])) for i in range(words)))
+
+
+def _alike(percent: int) -> Column:
+    """Whether two members x and y can reach the threshold, by set size and bitmaps.
+
+    Each item that only one of two sets has flips one bit, so the whole sets'
+    bitmaps never differ in more bits than the sets differ in items.
+    """
     sizes = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    return sizes & (differ <= sketch_limit(percent))
+    sketches = _differing_bits("sketch", SKETCH_WORDS) <= sketch_limit(percent)
+    return sizes & sketches & ((100 + percent) * _differing_bits("parity", PARITY_WORDS) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
@@ -173,7 +190,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = members.select("node").distinct()
     traits = stored(nodes.join(wanted, "node").drop("bands"), "traits")
     sets = stored(_full_sets(documents, id_col, text_col, traits.select("id", "node"), width).dropDuplicates(["node"]), "sets")
-    described = members.join(traits.drop("id"), "node")
+    marks = stored(traits.drop("id").join(sets.select("node", "parity"), "node"), "marks")
+    described = members.join(marks, "node")
     alike = _alike(percent)
     links, roots = None, traits.select("node", F.col("node").alias("root"))
     for step in ("first", "drawn", "all"):
@@ -189,7 +207,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         else:
             order = F.col("node") if step == "first" else F.xxhash64("key", "node")
             chosen = placed.groupBy("key").agg(F.min_by("node", order).alias("node"))
-            against = chosen.join(traits.drop("id"), "node").join(roots, "node")
+            against = chosen.join(marks, "node").join(roots, "node")
             apart = F.col("x.root") != F.col("y.root")
         pairs = placed.alias("x").join(against.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & alike)
         found = _confirmed(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent)
