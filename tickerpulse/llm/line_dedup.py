@@ -88,7 +88,7 @@ def _without(words: Column, place: Column) -> Column:
 def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Places of lines that differ by one word from an earlier line."""
     keyed = lines.select("name", F.explode("halves").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("key")
+    shared = keyed.groupBy("key").agg(F.min("name.a").alias("low"), F.max("name.a").alias("high")).where("low < high").select("key")
     # Which halves a line shares: the odd word may be in the other one.
     suspects = keyed.join(shared, "key").select("name", (F.col("key") % 2 == 0).alias("begin")).groupBy("name").agg(F.max("begin").alias("begin"), F.min("begin").alias("only_begin"))
     places = stored(lines.join(suspects, "name").groupBy("name").agg(F.min("at").alias("at"), F.any_value("begin").alias("begin"), F.any_value("only_begin").alias("only_begin")), "suspect-lines")

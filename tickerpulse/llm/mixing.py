@@ -8,6 +8,9 @@ its documents are drawn.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +22,10 @@ TOLERANCE = 0.001
 UNKNOWN = "unknown"
 
 
-def keyword_topic(text: Column, topics: dict[str, str], other: str = "general") -> Column:
-    """The first of ``topics`` whose pattern occurs in the text."""
-    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in topics.items()), F.lit(other))
+def keyword_topic(text: Column, topics: dict[str, list[str]], other: str = "general") -> Column:
+    """The first of ``topics`` of which a mark occurs in the text."""
+    marked = [F.when(reduce(or_, (text.contains(mark) for mark in marks)), name) for name, marks in topics.items()]
+    return F.coalesce(*marked, F.lit(other))
 
 
 def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:

@@ -41,7 +41,9 @@ def text_traits(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = documents.select(F.col(id_col), text.alias("text"), F.array_remove(F.split(text, f"[{SPACES}]+", -1), "").alias("words"))
     n = F.size("words")
-    windows = F.when(n >= WINDOW, F.transform(F.sequence(F.lit(1), n - WINDOW + 1), lambda k: F.xxhash64(F.slice("words", k, WINDOW)))).otherwise(F.array().cast("array<bigint>"))
+    hashed = F.transform("words", lambda w: F.xxhash64(w))
+    starts = F.sequence(F.lit(1), n - WINDOW + 1)
+    windows = F.when(n >= WINDOW, let(hashed, lambda h: F.transform(starts, lambda k: F.xxhash64(F.slice(h, k, WINDOW))))).otherwise(F.array().cast("array<bigint>"))
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.rlike(line, F.lit(f"[^{SPACES}]")))
     return split.select(
         id_col,

@@ -31,7 +31,7 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 #: Topics by the words that mark them; other texts are general.
-TOPICS = {"legal": r"(?i)\blicen[cs]e", "contact": r"@[A-Za-z0-9-]+\.|\+[0-9]"}
+TOPICS = {"legal": ["License", "license", "LICENSE", "Licence", "licence"], "contact": ["@", "+"]}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
