@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -125,3 +126,24 @@ def test_payload_fields_decode_as_sent(spark, payloads):
         for field in ["id", "author", "permalink", "body"]:
             value = p.get(field)
             assert getattr(row, field) == (None if value is None else str(value))
+
+
+@pytest.mark.parametrize(
+    ("value", "decodable"),
+    [  # made-up values, some deliberately broken
+        ('\n{"id": "a"}\r\n', True), ('{"id": "a"} ', True), ("{}", True), ('{"id": "a"} junk}', False), ('{"id": "a"},{"id": "b"}', False),
+        ("{'id': 'a'}", False), ('{"id": NaN}', False), ('[{"id": "a"}]', False), ('{"id": "a"', False), ("", False), ("null", False),
+    ],
+)
+def test_only_exactly_one_json_object_is_decodable(spark, value, decodable):
+    log = messages(spark, [value.encode()])
+    assert D.malformed_messages(log).count() == (0 if decodable else 1)
+    assert D.parse_comment_log(log).first()["decodable"] is decodable
+
+
+def test_white_space_and_number_suffixes_in_quotes(spark):
+    good, bad = quote("2024-10-28 10:00:00-04:00", "\taapl\t", "1.5"), quote("2024-10-28 10:00:00-04:00", "aapl", "12d")
+    blank = quote("2024-10-28 10:00:00-04:00", " \t", "1.5")
+    log = messages(spark, [good, bad, blank], topic="stocks")
+    assert [(r.ticker, r.quote) for r in D.decode_quote_messages(log).collect()] == [("aapl", 1.5)]
+    assert sorted(r.problem for r in D.invalid_quotes(log).collect()) == ["quote", "ticker"]

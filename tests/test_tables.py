@@ -143,3 +143,18 @@ def test_daily_session_bounds_and_weekend(spark, scratch_dir):
     weekday = sorted((r.id, r.quote) for r in J.daily_session_run(spark, folder).collect())
     assert weekday == [("close", 2.0), ("open", 1.0)]
     assert J.daily_session_run(spark, folder, day=dt.date(2024, 11, 2)).count() == 0
+
+
+def test_hourly_table_takes_odd_calendar_fields(spark, sf001, scratch_dir):
+    """A made-up quote whose day is 0 gives a row instead of ending the job."""
+    import datetime as dt
+
+    from helpers import comment, messages, quote
+    from tickerpulse.plans import jobs
+
+    odd = quote("2024-10-28 10:00:00-04:00", "wxyz", "1.5") | {"day": "0"}
+    messages(spark, [odd], topic="stocks", start=dt.datetime(2024, 10, 28, 14, 0)).write.parquet(f"{scratch_dir}/quote_log.parquet")
+    messages(spark, [comment("a", "2024-10-28 10:00:30", "WXYZ up")]).write.parquet(f"{scratch_dir}/comment_log.parquet")
+    for words in ("lexicon", "modifiers", "stopwords"):
+        spark.read.parquet(f"{sf001}/{words}.parquet").write.parquet(f"{scratch_dir}/{words}.parquet")
+    assert [(r.ticker, r.day) for r in jobs.priced_mentions_hourly_table(spark, scratch_dir).collect()] == [("wxyz", 0)]

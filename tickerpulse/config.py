@@ -3,11 +3,13 @@
 Jobs never pick machine-local scratch space on their own: everything that is
 written (result tables, landing files, published messages, stream
 checkpoints) lives under the shared folder named by ``spark.checkpoint.dir``.
-A session without that setting (a laptop or a test) gets a fresh folder.
+A session on one machine (a laptop or a test) without that setting gets a
+fresh folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -36,12 +38,14 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    When the session names none, a new local folder is made and set, which is
-    only suitable for single-machine use such as tests.
+    When a local session names none, a new local folder is made and set. A
+    cluster session must name one, as its executors share no local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
+    if not current and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="tickerpulse-")
         spark.conf.set("spark.checkpoint.dir", current)

@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 
 def value_text(value: Column) -> Column:
     """Message bytes as text (no validation)."""
@@ -15,26 +13,21 @@ def value_text(value: Column) -> Column:
 
 
 def decode_object(value: Column, schema: T.StructType) -> Column:
-    """Parse UTF-8 JSON bytes into ``schema`` with every field read as text.
+    """Parse UTF-8 JSON bytes into a one-element array of ``schema``, every field read as text.
 
-    The struct carries ``_corrupt_record``, set when the text is no JSON
-    object; see :func:`is_json_object`.
+    The text is parsed as the only member of a JSON array, so text after the
+    object, or a second object, is noticed. The element is NULL unless there
+    is exactly one value; see :func:`is_json_object`.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(value_text(value), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    members = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), T.ArrayType(schema), strict)
+    return F.transform(F.array(members), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
 def is_json_object(value: Column, decoded: Column) -> Column:
     """True when ``value`` is valid UTF-8 text holding exactly one JSON object."""
-    text = value_text(value)
-    return (
-        value.isNotNull()
-        & F.is_valid_utf8(text)
-        & decoded.isNotNull()
-        & decoded[CORRUPT].isNull()
-        & F.rtrim(text).endswith("}")
-        & F.ltrim(text).startswith("{")
-    )
+    text = F.btrim(value_text(value), F.lit(" \t\r\n"))
+    return value.isNotNull() & F.is_valid_utf8(text) & decoded.isNotNull() & text.startswith("{") & text.endswith("}")
 
 
 def integer_text(text: Column) -> Column:
@@ -44,7 +37,8 @@ def integer_text(text: Column) -> Column:
 
 def finite_number(text: Column) -> Column:
     """Double of a numeric text when finite, else NULL (NaN, infinity, junk)."""
-    number = text.try_cast("double")
+    written = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    number = F.when(written, F.regexp_replace(text, r"\s", "").try_cast("double"))
     return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
 
 

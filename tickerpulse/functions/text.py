@@ -17,6 +17,11 @@ LINK_PATTERN = r"http\S+"         # lower-case 'http' and the non-space run afte
 NON_WORD_PATTERN = r"[^A-Za-z0-9_]+"  # any run outside ASCII letters, digits and '_'
 
 
+def strip_space(text: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def strip_handles(text: Column) -> Column:
     """Delete every '@' together with the non-white-space run after it."""
     return F.regexp_replace(text, HANDLE_PATTERN, "")

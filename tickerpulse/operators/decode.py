@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.messages import decode_object, finite_number, integer_text, is_json_object
+from tickerpulse.functions.text import strip_space
 from tickerpulse.functions.times import parse_offset_time, parse_wall_time
 from tickerpulse.schemas import CALENDAR_FIELDS, COMMENT_FIELDS, COMMENT_PAYLOAD, QUOTE_FIELDS, QUOTE_PAYLOAD
 
@@ -22,7 +23,7 @@ def _parsed(log: DataFrame, schema, fields: list[str]) -> DataFrame:
     # Parse once into a struct column; the fields are then read from it. The
     # parse sits in a one-element generator: filters on its result cannot be
     # pushed below a generator, so they do not parse the JSON a second time.
-    parsed = F.explode(F.array(decode_object(F.col("value"), schema)))
+    parsed = F.explode(decode_object(F.col("value"), schema))
     with_payload = log.select(*MESSAGE_POSITION, "key", "value", parsed.alias("_payload"))
     return with_payload.select(
         *MESSAGE_POSITION,
@@ -46,7 +47,7 @@ def malformed_messages(*logs: DataFrame) -> DataFrame:
     """Messages of any topic whose value is no UTF-8 text holding one JSON object."""
     out = None
     for log in logs:
-        payload = F.explode(F.array(decode_object(F.col("value"), COMMENT_PAYLOAD)))
+        payload = F.explode(decode_object(F.col("value"), COMMENT_PAYLOAD))
         parsed = log.select("topic", "partition", "offset", "key", "value", payload.alias("_p"))
         bad = parsed.where(~is_json_object(F.col("value"), F.col("_p"))).select(
             "topic", "partition", "offset", F.col("key").cast("string").alias("key")
@@ -94,7 +95,7 @@ def invalid_comments(log: DataFrame) -> DataFrame:
 
 
 def _quote_checks(parsed: DataFrame) -> DataFrame:
-    ticker = F.lower(F.trim(F.col("ticker")))
+    ticker = F.lower(strip_space(F.col("ticker")))
     return parsed.select(
         "partition",
         "offset",
@@ -152,7 +153,7 @@ def comment_quarantine(log: DataFrame) -> DataFrame:
 def quote_quarantine(log: DataFrame) -> DataFrame:
     """Every quote message that is no valid quote, from one parse ('malformed' or the failed check)."""
     parsed = parse_quote_log(log)
-    ticker = F.lower(F.trim(F.col("ticker")))
+    ticker = F.lower(strip_space(F.col("ticker")))
     problem = (
         F.when(~F.col("decodable"), "malformed")
         .when(ticker.isNull() | (ticker == ""), "ticker")

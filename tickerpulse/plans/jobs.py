@@ -35,7 +35,7 @@ from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import CALENDAR_FIELDS, HOURLY_ROLLUP, RESULT_COLUMNS, STORED_RESULT
 from tickerpulse.sinks.messages import write_quarantine
 from tickerpulse.sinks.result_table import ORDER_COL, read_table, upsert
-from tickerpulse.sources.message_log import SMALL_SCAN_PARTITIONS, read_log
+from tickerpulse.sources.message_log import read_log
 from tickerpulse.sources.tables import table_path
 from tickerpulse.streaming import jobs as ST
 
@@ -195,7 +195,9 @@ def priced_mentions_hourly_table(spark: SparkSession, folder: str) -> DataFrame:
     key = ["ticker", "year", "month", "day", "hour"]
     for k in key:
         rows = rows.where(F.col(k).isNotNull())
-    rows = rows.withColumn("date", F.make_date("year", "month", "day")).withColumn(ORDER_COL, F.struct("created_est", "id"))
+    # The partition follows from the key; fields that make no date share one.
+    day = F.coalesce(F.concat_ws("-", "year", "month", "day").try_cast("date"), F.lit(dt.date(1970, 1, 1)))
+    rows = rows.withColumn("date", day).withColumn(ORDER_COL, F.struct("created_est", "id"))
     table = f"{run_dir(spark, 'priced_mentions_hourly_table')}/table"
     upsert(spark, rows, table, key=key, partition_col="date", cluster_cols=["ticker", "datetime"])
     return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
@@ -420,26 +422,19 @@ def late_messages(spark: SparkSession, folder: str, comment_delay_s: int = 3600,
 def quote_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Every quote message as its nine text fields (bounded stream from the earliest offset)."""
     log = table_path(folder, "quote_log")
-    return ST.quote_monitor(spark, log, run_dir(spark, "quote_monitor"), spread_to=_spread_to(spark, log))
+    return ST.quote_monitor(spark, log, run_dir(spark, "quote_monitor"))
 
 
 # ---------------------------------------------------------------- streams
 
 
-def _spread_to(spark: SparkSession, path: str) -> int | None:
-    """Parallelism for a stream over a tiny stored log, as the batch reader spreads it."""
-    n = spark.read.parquet(path).rdd.getNumPartitions()
-    target = spark.sparkContext.defaultParallelism
-    return target if n <= SMALL_SCAN_PARTITIONS and n < target else None
-
-
 def symbol_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """symbol_mentions as a bounded stream over the comment log, read back from its sink."""
     inp = Inputs(spark, folder)
     out = run_dir(spark, "symbol_mentions_stream")
     log = table_path(folder, "comment_log")
     query = ST.symbol_mentions_stream(
-        spark, log, inp.table("symbols"), inp.stop_words, inp.lexicon, out, spread_to=_spread_to(spark, log)
+        spark, log, inp.table("symbols"), inp.stop_words, inp.lexicon, out
     )
     return query.result()
 
@@ -448,7 +443,7 @@ def quote_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Quote messages de-duplicated by ticker and minute within a two-hour watermark."""
     out = run_dir(spark, "quote_dedup_stream")
     log = table_path(folder, "quote_log")
-    return ST.quote_dedup_stream(spark, log, out, spread_to=_spread_to(spark, log)).result()
+    return ST.quote_dedup_stream(spark, log, out).result()
 
 
 def interval_quote_join_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,24 +451,17 @@ def interval_quote_join_stream(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     out = run_dir(spark, "interval_quote_join_stream")
     return ST.interval_quote_join_stream(
-        spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"), inp.stop_words, out,
-        tickers=_known_tickers(inp), spread_to=_spread_to(spark, table_path(folder, "comment_log")),
+        spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"), inp.stop_words, out
     ).result()
 
 
-def _known_tickers(inp: Inputs) -> DataFrame:
-    """Tickers quoted in the log at start, the token filter of a bounded stream run."""
-    return D.decode_quote_messages(inp.quote_log).select("ticker").distinct()
-
-
 def priced_mentions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship as a stream with an upsert sink; the stored table read back."""
     inp = Inputs(spark, folder)
     out = run_dir(spark, "priced_mentions_stream")
     ST.priced_mentions_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
-        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", tickers=_known_tickers(inp),
-        spread_to=_spread_to(spark, table_path(folder, "comment_log")),
+        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint",
     ).awaitTermination()
     return read_table(spark, f"{out}/table", RESULT_COLUMNS, STORED_RESULT)
 
@@ -484,7 +472,6 @@ def sentiment_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "sentiment_rollup_stream")
     ST.priced_mentions_stream(
         spark, table_path(folder, "comment_log"), table_path(folder, "quote_log"),
-        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", rollup_table=f"{out}/rollup",
-        tickers=_known_tickers(inp), spread_to=_spread_to(spark, table_path(folder, "comment_log")),
+        inp.stop_words, inp.lexicon, f"{out}/table", f"{out}/checkpoint", rollup_table=f"{out}/rollup"
     ).awaitTermination()
     return read_table(spark, f"{out}/rollup", ["window_start", "window_end", "ticker", "mentions", "avg_sentiment"], HOURLY_ROLLUP)

@@ -1,8 +1,8 @@
 """Word lists: stop words, the sentiment lexicon and its modifier words.
 
 The lists are small, fixed vocabularies. They are shipped to every task
-inside the expressions that use them, like a broadcast variable, so a list
-is checked against a size bound before it is taken to the driver.
+inside the expressions that use them, like a broadcast variable. They hold
+words of a language, so they do not grow with the data.
 """
 
 from __future__ import annotations
@@ -12,23 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest word list that may be inlined into expressions.
-MAX_WORDS = 50_000
-
 MODIFIER_KINDS = ("booster", "dampener", "negator")
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    """Rows of a word table, refused when the table exceeds the inline bound."""
-    rows = df.limit(MAX_WORDS + 1).collect()
-    if len(rows) > MAX_WORDS:
-        raise ValueError(f"{what} has more than {MAX_WORDS} entries; it is too large to inline")
-    return rows
-
-
 def stop_words(stopwords: DataFrame) -> list[str]:
     """Lower-cased stop words of a ``stopwords(word)`` table."""
-    rows = _bounded_rows(stopwords.select(F.lower("word").alias("w")).where(F.col("w").isNotNull()).distinct(), "stopwords")
+    rows = stopwords.select(F.lower("word").alias("w")).where(F.col("w").isNotNull()).distinct().collect()
     return sorted(r.w for r in rows)
 
 
@@ -45,16 +34,16 @@ def lexicon(lexicon_df: DataFrame, modifiers_df: DataFrame) -> Lexicon:
 
     A modifier that is also a lexicon word acts only as a lexicon word.
     """
-    lex_rows = _bounded_rows(
+    lex_rows = (
         lexicon_df.select(F.lower("word").alias("w"), F.col("valence").cast("double").alias("v"))
-        .where(F.col("w").isNotNull() & F.col("v").isNotNull()),
-        "lexicon",
+        .where(F.col("w").isNotNull() & F.col("v").isNotNull())
+        .collect()
     )
     valence = {r.w: r.v for r in lex_rows}
-    mod_rows = _bounded_rows(
+    mod_rows = (
         modifiers_df.select(F.lower("word").alias("w"), F.lower("kind").alias("k"))
-        .where(F.col("k").isin(*MODIFIER_KINDS)),
-        "modifiers",
+        .where(F.col("k").isin(*MODIFIER_KINDS))
+        .collect()
     )
     modifiers = {r.w: r.k for r in mod_rows if r.w not in valence}
     return Lexicon(valence=valence, modifiers=modifiers)

@@ -123,7 +123,7 @@ def quote_dedup_stream(
     available_now: bool = True,
     spread_to: int | None = None,
 ) -> FileSinkRun:
-    """Valid quotes, one per ticker and minute within the watermark (first arrival kept)."""
+    """Valid quotes, one per ticker and minute within the watermark (whichever a micro-batch meets first)."""
     quotes = D.decode_quote_messages(stream_messages(spark, quote_log, max_files_per_trigger, spread_to))
     deduped = quotes.withWatermark("datetime", delay).dropDuplicatesWithinWatermark(["ticker", "datetime"])
     return run_to_files(deduped.drop("timestamp"), f"{out}/sink", f"{out}/checkpoint", available_now)
@@ -232,7 +232,9 @@ def priced_mentions_stream(
     )
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()  # its stateful join runs once, however often the rows are read
         if batch.isEmpty():
+            batch.unpersist()
             return  # a no-data batch that only advanced the watermark
         rows = priced_rows_of_batch(batch, lexicon)
         session = batch.sparkSession
@@ -240,6 +242,7 @@ def priced_mentions_stream(
         if rollup_table:
             touched = rows.select(F.window("created_est", "1 hour").alias("window"), "date").distinct()
             refresh_hourly_rollup(session, table, rollup_table, touched)
+        batch.unpersist()
 
     writer = joined.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
