@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.text import strip_space
 from tickerpulse.functions.times import period_start, wall_date
 
 GRAINS = ("hour", "day", "week", "month")
@@ -123,3 +124,38 @@ def author_activity(comments: DataFrame, priced: DataFrame) -> DataFrame:
         F.coalesce("tickers", F.lit(0)).alias("tickers"),
         "avg_sentiment",
     )
+
+
+def traded_volume(polls: DataFrame) -> DataFrame:
+    """Volume per ticker and hour from the price polls.
+
+    A bar counts once, with the volume of the latest poll that has one (the
+    greatest, should that poll have several).
+    """
+    bars = polls.select("polled_at", "poll_id", "datetime", F.explode("bars").alias("bar"))
+    volume = F.col("bar.volume")
+    known = bars.select(F.lower(strip_space(F.col("bar.ticker"))).alias("ticker"), "datetime", F.when(volume.isNotNull(), F.struct("polled_at", "poll_id", volume.alias("volume"))).alias("latest"))
+    final = known.where("ticker <> ''").groupBy("ticker", "datetime").agg(F.max("latest").alias("latest"))
+    return final.groupBy("ticker", _hour("datetime").alias("hour")).agg(F.coalesce(F.sum("latest.volume"), F.lit(0)).alias("volume"))
+
+
+def _hour(time: str) -> Column:
+    """Start of the full hour that holds ``time``, whatever the session's time zone."""
+    seconds = F.unix_timestamp(F.col(time))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+def sentiment_vs_volume(scored: DataFrame, polls: DataFrame) -> DataFrame:
+    """Mentions and mean sentiment of each ticker and hour next to its traded volume.
+
+    ``scored`` has one row per current comment: ``created_est``, its distinct
+    ``tokens`` and ``sentiment``. Hours with neither a mention nor a trade are
+    left out.
+    """
+    volume = traded_volume(polls)
+    tokens = scored.where(F.col("created_est").isNotNull()).select(_hour("created_est").alias("hour"), "sentiment", F.explode(F.array_distinct("tokens")).alias("ticker"))
+    mentions = tokens.groupBy("ticker", "hour").agg(F.count(F.lit(1)).alias("mentions"), F.avg("sentiment").alias("avg_sentiment"))
+    mentions = mentions.join(volume.select("ticker").distinct(), "ticker", "left_semi")
+    both = mentions.join(volume, ["ticker", "hour"], "full")
+    rows = both.select("ticker", "hour", F.coalesce("mentions", F.lit(0)).alias("mentions"), "avg_sentiment", F.coalesce("volume", F.lit(0)).alias("volume"))
+    return rows.where("mentions > 0 or volume > 0")

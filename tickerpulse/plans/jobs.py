@@ -354,6 +354,15 @@ def mentions_vs_returns(spark: SparkSession, folder: str) -> DataFrame:
     return R.mentions_vs_returns(priced, D.decode_quote_messages(inp.quote_log))
 
 
+def sentiment_vs_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mentions and sentiment of each ticker next to its traded volume."""
+    inp = Inputs(spark, folder)
+    comments = M.current_comments(inp.comment_log, inp.stop_words)
+    scored = comments.withColumn("sentiment", lexicon_sentiment(F.col("final"), inp.lexicon))
+    scored = scored.withColumn("tokens", F.split("final", " "))
+    return R.sentiment_vs_volume(scored, inp.table("price_polls"))
+
+
 def thread_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Priced mentions per discussion thread and ticker."""
     return R.thread_mentions(_priced(spark, folder))
