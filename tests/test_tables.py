@@ -76,6 +76,11 @@ def test_result_table_ddl_and_symbol_csv(spark, scratch_dir):
     create_result_table(spark, "priced_mentions_check", f"{scratch_dir}/table")
     assert "sentiment" in spark.table("priced_mentions_check").columns
     drop_result_table(spark, "priced_mentions_check")
+    filled = _rows(spark, [("a", "x", dt.datetime(2024, 10, 28, 14, 0), 1.0, dt.date(2024, 10, 28))]).drop(ORDER_COL)
+    filled.write.partitionBy("date").parquet(f"{scratch_dir}/filled")
+    create_result_table(spark, "priced_mentions_check", f"{scratch_dir}/filled")
+    assert [r.id for r in spark.table("priced_mentions_check").collect()] == ["a"]
+    drop_result_table(spark, "priced_mentions_check")
     assert not spark.catalog.tableExists("priced_mentions_check")
     with open(f"{scratch_dir}/symbols.csv", "w") as f:
         f.write("symbol,name\nAAPL,Apple\nIT ,Itheron\n")
@@ -101,11 +106,11 @@ def test_flagship_replay_leaves_table_unchanged(spark, sf001, scratch_dir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
 
 
-def _write_folder(spark, folder, comments, quotes):
-    """A made-up data folder with the job's input tables."""
+def _write_folder(spark, folder, comments, quotes, hour=14):
+    """A made-up data folder with the job's input tables; comments arrive from ``hour`` UTC on."""
     from helpers import CASE_MODIFIERS, CASE_VALENCE, messages
 
-    messages(spark, comments).write.parquet(f"{folder}/comment_log.parquet")
+    messages(spark, comments, start=dt.datetime(2024, 10, 30, hour, tzinfo=dt.timezone.utc)).write.parquet(f"{folder}/comment_log.parquet")
     messages(spark, quotes, topic="stocks").write.parquet(f"{folder}/quote_log.parquet")
     spark.createDataFrame([("is",)], "word string").write.parquet(f"{folder}/stopwords.parquet")
     spark.createDataFrame(list(CASE_VALENCE.items()), "word string, valence double").write.parquet(f"{folder}/lexicon.parquet")
@@ -158,3 +163,29 @@ def test_hourly_table_takes_odd_calendar_fields(spark, sf001, scratch_dir):
     for words in ("lexicon", "modifiers", "stopwords"):
         spark.read.parquet(f"{sf001}/{words}.parquet").write.parquet(f"{scratch_dir}/{words}.parquet")
     assert [(r.ticker, r.day) for r in jobs.priced_mentions_hourly_table(spark, scratch_dir).collect()] == [("wxyz", 0)]
+
+
+def test_lasting_table_follows_the_newest_version(spark, scratch_dir):
+    """Made-up comments: edits that drop a ticker or move the date, then replays of old messages."""
+    from helpers import comment, quote
+    from tickerpulse.plans import jobs as J
+
+    quotes = [quote(f"2024-10-{day} 10:00:00-04:00", t, p) for day in (28, 29) for t, p in (("aapl", 1), ("tsla", 2))]
+    old = [comment("edit", "2024-10-28 10:00:10", "AAPL"), comment("moved", "2024-10-28 10:00:20", "AAPL TSLA"), comment("empty", "2024-10-28 10:00:30", "TSLA")]
+    new = [comment("edit", "2024-10-29 10:00:10", "TSLA"), comment("moved", "2024-10-29 10:00:20", "AAPL"), comment("empty", "2024-10-28 10:00:30", "nothing")]
+    _write_folder(spark, f"{scratch_dir}/old", old, quotes, hour=14)
+    _write_folder(spark, f"{scratch_dir}/new", new, quotes, hour=15)
+    _write_folder(spark, f"{scratch_dir}/all", old + new, quotes, hour=14)
+    table = f"{scratch_dir}/table"
+
+    def run(name, into=table):
+        rows = J.priced_mentions(spark, f"{scratch_dir}/{name}", into).collect()
+        return sorted((r.id, r.ticker, r.created_est.day) for r in rows)
+
+    assert run("old") == [("edit", "aapl", 28), ("empty", "tsla", 28), ("moved", "aapl", 28), ("moved", "tsla", 28)]
+    latest = [("edit", "tsla", 29), ("moved", "aapl", 29)]
+    assert run("new") == latest  # the first date lost all its rows
+    assert run("old") == latest
+    assert run("new") == latest
+    assert run("all", None) == latest
+    assert not glob.glob(f"{table}/_staging/*")

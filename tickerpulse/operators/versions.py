@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.times import epoch_seconds_to_instant
+from tickerpulse.functions.times import epoch_seconds_to_instant, wall_date
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], count_as: str | None = None) -> DataFrame:
@@ -32,6 +32,12 @@ def unique_comment_messages(decoded: DataFrame) -> DataFrame:
     return latest_by(valid, ["id"], ["timestamp", "partition", "offset"], count_as="n_messages")
 
 
+def comment_versions(decoded: DataFrame) -> DataFrame:
+    """``(id, version, date)``: when the current version of each comment arrived, and its Eastern date."""
+    latest = unique_comment_messages(decoded.select("id", "timestamp", "partition", "offset", "created_est"))
+    return latest.select("id", F.struct("timestamp", "partition", "offset").alias("version"), wall_date(F.col("created_est")).alias("date"))
+
+
 def latest_forum_comments(forum: DataFrame) -> DataFrame:
     """Newest record per comment id; ``fetches`` = distinct fetch times of the id."""
     records = forum.select(

@@ -26,6 +26,7 @@ from tickerpulse.operators.ordering import global_ordinal
 from tickerpulse.operators.scorers import lexicon_scorer_factory
 from tickerpulse.operators.sentiment import lexicon_sentiment, scorer_udf
 from tickerpulse.operators.session import in_session
+from tickerpulse.operators.versions import comment_versions
 from tickerpulse.operators.versions import latest_forum_comments as latest_forum_records
 from tickerpulse.operators.versions import unique_comment_messages
 from tickerpulse.plans import ingest as I
@@ -34,7 +35,7 @@ from tickerpulse.plans import symbol_mentions as SM
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import CALENDAR_FIELDS, HOURLY_ROLLUP, RESULT_COLUMNS, STORED_RESULT
 from tickerpulse.sinks.messages import write_quarantine
-from tickerpulse.sinks.result_table import ORDER_COL, read_table, upsert
+from tickerpulse.sinks.result_table import ORDER_COL, read_table, upsert, upsert_mentions
 from tickerpulse.sources.message_log import read_log
 from tickerpulse.sources.tables import table_path
 from tickerpulse.streaming import jobs as ST
@@ -167,22 +168,26 @@ def dedup_mentions_any_quote(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- flagship
 
 
-def _store_priced(spark: SparkSession, rows: DataFrame, job: str, inp: Inputs) -> str:
-    """Quarantine bad messages beside the table and upsert the rows by (id, ticker)."""
+def _store_priced(spark: SparkSession, rows: DataFrame, seen: DataFrame, job: str, inp: Inputs, table: str | None) -> DataFrame:
+    """Quarantine bad messages, merge the rows into ``table`` (by default a new one) and read it back."""
     out = run_dir(spark, job)
     write_quarantine(D.comment_quarantine(inp.comment_log), f"{out}/quarantine/comments")
     write_quarantine(D.quote_quarantine(inp.quote_log), f"{out}/quarantine/quotes")
-    table = f"{out}/table"
-    upsert(spark, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"], unique_keys=True)
-    return table
+    table = table or f"{out}/table"
+    upsert_mentions(spark, rows, seen, table)
+    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
+
 
+def priced_mentions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Flagship: scored, priced mentions upserted by (id, ticker), read back.
 
-def priced_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: scored, priced mentions upserted by (id, ticker), read back."""
+    ``table`` is the path of a lasting table that later runs add to; without
+    it, each run stores a table of its own.
+    """
     inp = Inputs(spark, folder)
     rows = M.priced_mentions(inp.comment_log, inp.quote_log, inp.stop_words, inp.lexicon)
-    table = _store_priced(spark, rows, "priced_mentions", inp)
-    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
+    seen = comment_versions(D.decode_comment_messages(inp.comment_log))
+    return _store_priced(spark, rows, seen, "priced_mentions", inp, table)
 
 
 def priced_mentions_hourly_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,18 +214,23 @@ def daily_session_run(
     day: dt.date = dt.date(2024, 11, 4),
     open_time: str = "09:30",
     close_time: str = "16:00",
+    table: str | None = None,
 ) -> DataFrame:
     """The flagship for one weekday's regular session (comments 09:30-16:00 Eastern).
 
     The run ends with the session: comments after the close are not read
-    into the result. Quotes from any time may match. A weekend day gives no rows.
+    into the result. Quotes from before the open may match. A weekend day gives no rows.
+    ``table`` is the path of a lasting table, as in :func:`priced_mentions`.
     """
     inp = Inputs(spark, folder)
     comments = M.current_comments(inp.comment_log, inp.stop_words)
     comments = comments.where((wall_date(F.col("created_est")) == F.lit(day)) & in_session(F.col("created_est"), open_time, close_time))
-    rows = M.priced_rows(comments, D.decode_quote_messages(inp.quote_log), inp.lexicon)
-    table = _store_priced(spark, rows, "daily_session_run", inp)
-    return read_table(spark, table, RESULT_COLUMNS, STORED_RESULT)
+    # A comment just after midnight can take a quote of the day before.
+    quote_day = wall_date(F.col("datetime") + F.make_dt_interval(secs=F.lit(M.TOLERANCE_SECONDS)))
+    near = (wall_date(F.col("datetime")) == F.lit(day)) | (quote_day == F.lit(day))
+    rows = M.priced_rows(comments, D.decode_quote_messages(inp.quote_log).where(near), inp.lexicon)
+    seen = comment_versions(D.decode_comment_messages(inp.comment_log)).where(F.col("date") == F.lit(day))
+    return _store_priced(spark, rows, seen, "daily_session_run", inp, table)
 
 
 # ---------------------------------------------------------------- price polls

@@ -82,8 +82,8 @@ def priced_rows(
     :func:`interval_matches`.
     """
     picked = asof_matches(comments, quotes, tolerance_seconds, salts).drop("created_est")
-    scored = comments.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon))
-    joined = scored.join(picked, "id", "inner")
+    # Only comments with a priced ticker are scored.
+    joined = comments.join(picked, "id", "inner").withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon))
     order = F.struct("timestamp", "partition", "offset", "datetime", "quote")
     return joined.select(
         *RESULT_COLUMNS,

@@ -77,8 +77,17 @@ def upsert(
     stored = spark.read.schema(rows.schema).parquet(path)
     touched = rows.select(partition_col).distinct()
     merged = rows.unionByName(stored.join(touched, partition_col, "left_semi").select(*rows.columns))
-    merged = keep_latest(merged, key, order_col)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
+    try:
+        _replace_partitions(spark, keep_latest(merged, key, order_col), path, staging, partition_col, cluster_cols, max_records_per_file)
+    finally:
+        delete_own(spark, staging)
+
+
+def _replace_partitions(
+    spark: SparkSession, merged: DataFrame, path: str, staging: str, partition_col: str, cluster_cols: list[str], max_records_per_file: int
+) -> DataFrame:
+    """Stage ``merged`` and let its partitions replace the stored ones; returns the staged rows."""
     (
         laid_out(merged, partition_col, cluster_cols)
         .write.mode("overwrite")
@@ -86,16 +95,58 @@ def upsert(
         .partitionBy(partition_col)
         .parquet(staging)
     )
+    staged = spark.read.schema(merged.schema).parquet(staging)
+    (
+        staged.sortWithinPartitions(partition_col, *cluster_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    return staged
+
+
+def upsert_mentions(spark: SparkSession, rows: DataFrame, seen: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+    """Merge priced mentions into the table at ``path``, which follows the newest version of each comment.
+
+    ``rows`` holds each (id, ticker) once. ``seen`` has ``(id, version, date)``
+    of all comments that ``rows`` was made from, also of those without a
+    mention. A newer version takes out all rows of the older one, on whatever
+    date they lie; rows of a version older than one seen before are ignored.
+    So replaying any part of the messages leaves the table as it is.
+
+    The versions are kept beside the table, in ``<path>_versions``, to which
+    each run adds those that are new. They are added after the rows, so a run
+    that broke off can be repeated.
+    """
+    log, key, cluster_cols = f"{path}_versions", ["id", "ticker"], ["ticker", "datetime", "id"]
+    if not exists(spark, path):
+        seen.write.mode("overwrite").parquet(log)
+        upsert(spark, rows, path, key, "date", cluster_cols, max_records_per_file=max_records_per_file, unique_keys=True)
+        return
+    staging = f"{path}/_staging/{uuid.uuid4().hex}"
     try:
-        staged = spark.read.schema(merged.schema).parquet(staging)
-        (
-            staged.sortWithinPartitions(partition_col, *cluster_cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", max_records_per_file)
-            .partitionBy(partition_col)
-            .parquet(path)
+        known = spark.read.schema(seen.schema).parquet(log).groupBy("id").agg(F.max(F.struct("version", "date")).alias("known"))
+        seen.join(known, "id", "left").write.parquet(f"{staging}/seen")
+        compared = spark.read.parquet(f"{staging}/seen")
+        newer = compared.where("known is null or version > known.version")
+        current = compared.where("known is null or version >= known.version")
+        touched = current.select("date").union(newer.select("known.date")).where("date is not null").distinct()
+
+        stored = spark.read.schema(rows.schema).parquet(path).join(F.broadcast(touched), "date", "left_semi").select(*rows.columns)
+        outdated = newer.where("known is not null").select("id")
+        merged = rows.join(current.select("id"), "id", "left_semi").select(*rows.columns).unionByName(
+            stored.join(outdated, "id", "left_anti").select(*rows.columns)
         )
+        before = stored.select("date").distinct().collect()  # one row per calendar day
+        staged = _replace_partitions(
+            spark, keep_latest(merged, key), path, f"{staging}/rows", "date", cluster_cols, max_records_per_file
+        )
+        # A date that lost its last row has no staged partition to replace it.
+        for (date,) in set(before) - set(staged.select("date").distinct().collect()):
+            staged.where("false").drop("date").coalesce(1).write.mode("overwrite").parquet(f"{path}/date={date}")
+        newer.select("id", "version", "date").write.mode("append").parquet(log)
     finally:
         delete_own(spark, staging)
 
@@ -121,8 +172,13 @@ CREATE TABLE IF NOT EXISTS {name} (
 
 
 def create_result_table(spark: SparkSession, name: str, path: str) -> None:
-    """Register the typed, date-partitioned result table over ``path`` in the catalog."""
+    """Register the typed, date-partitioned result table over ``path`` in the catalog.
+
+    Dates already stored are listed; call it again to list dates added since.
+    """
     spark.sql(RESULT_DDL.format(name=name, path=path))
+    if exists(spark, path):
+        spark.catalog.recoverPartitions(name)
 
 
 def drop_result_table(spark: SparkSession, name: str) -> None:
