@@ -6,7 +6,7 @@ distinct word is encoded once and texts are put together from the words' ids.
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tickerpulse.llm.words import Words, letters, split_words, utf8
 
 CACHED_WORDS = 1_000_000
 #: Words encoded as one text.
-_BATCH = 2000
+_BATCH = 100
 
 
 class WordEncoder:
@@ -51,11 +51,13 @@ class WordEncoder:
         other = np.concatenate([[0], np.cumsum(~letters(words.data))])
         plain = other[words.stop[new]] == other[words.start[new]]
         raw, together = words.data.tobytes(), new[plain]
-        for at in range(0, len(together), _BATCH):
-            some = together[at : at + _BATCH]
-            text = b" ".join([raw[a:b] for a, b in zip(words.start[some].tolist(), words.stop[some].tolist(), strict=True)]).decode()
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            self._add(words.hash[some].tolist(), ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        if len(together):
+            each = [raw[a:b] for a, b in zip(words.start[together].tolist(), words.stop[together].tolist(), strict=True)]
+            texts = [b" ".join(each[at : at + _BATCH]).decode() for at in range(0, len(each), _BATCH)]
+            # One text a call: a task keeps to its own core.
+            encoded = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+            self._add(words.hash[together].tolist(), ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
         alone = new[~plain]
         if len(alone):
             ids = [x.ids for x in self.tokenizer.encode_batch_fast([words.text(i) for i in alone], add_special_tokens=False)]
