@@ -11,6 +11,9 @@ line are listed under their variants, and only for words of the other half.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +22,22 @@ from tickerpulse.llm.storage import stored
 
 #: Shorter lines are compared word for word only: one word is too much of them.
 MIN_WORDS = 8
+WHITE = " \t\n\x0b\x0c\r"
 
 
 def _line(text: Column) -> Column:
-    """A line without white space around it."""
-    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    """A line without white space around it; the few lines that have some are trimmed."""
+    padded = reduce(or_, (text.startswith(c) | text.endswith(c) for c in WHITE))
+    return F.when(padded, F.btrim(text, F.lit(WHITE))).otherwise(text)
 
 
 def _half_keys(line: Column, words: Column) -> Column:
     """Hashes of the first and second halves by which near copies are found.
 
-    Lines of n and n - 1 words are cut alike, hence two cuts: at n // 2 and at
-    (n - 1) // 2 words. One key of the four is always there twice. Keys of
-    first halves are even, those of second halves odd.
+    Lines of n and n - 1 words are cut alike, hence two cuts: those that fit a
+    line of n words and one of n - 1. They share the first half when n is odd,
+    else the second, which leaves three keys. Keys of first halves are even,
+    those of second halves odd.
     """
 
     def begin(n: Column) -> Column:
@@ -40,7 +46,7 @@ def _half_keys(line: Column, words: Column) -> Column:
     def end(n: Column) -> Column:
         return F.shiftleft(F.xxhash64(F.call_function("substring_index", line, F.lit(" "), -(n - F.floor(n / 2)).cast("int"))), 1).bitwiseOR(F.lit(1))
 
-    keys = F.array_distinct(F.array(begin(words), begin(words - 1), end(words), end(words - 1)))
+    keys = F.array(begin(words), end(words), F.when(words % 2 == 1, end(words - 1)).otherwise(begin(words - 1)))
     return F.when(words >= MIN_WORDS, keys).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -94,8 +100,7 @@ def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col:
     places = stored(lines.join(suspects, "name").groupBy("name").agg(F.min("at").alias("at"), F.any_value("begin").alias("begin"), F.any_value("only_begin").alias("only_begin")), "suspect-lines")
     wanted = places.select(F.col("at.id").alias(id_col)).distinct()
     texts = _lines(documents.join(wanted, documents[id_col].eqNullSafe(wanted[id_col]), "left_semi"), id_col, text_col).dropDuplicates(["at"])
-    spread = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(places.join(texts, "at").withColumn("words", F.split("line", " ")).drop("line").repartition(spread), "suspect-texts")
+    found = stored(places.join(texts, "at").withColumn("words", F.split("line", " ")).drop("line"), "suspect-texts")
 
     words, n = F.col("words"), F.size("words")
     middle = F.floor((n - 1) / 2).cast("int")
@@ -130,7 +135,8 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     """
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     name = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"))
-    lines = stored(_lines(documents, id_col, text_col).select("at", name.alias("name"), _half_keys(F.col("line"), n).alias("halves")), "lines")
+    counted = _lines(documents, id_col, text_col).withColumn("n", n)  # a column of its own, so that each line is counted once
+    lines = stored(counted.select("at", name.alias("name"), _half_keys(F.col("line"), F.col("n")).alias("halves")), "lines")
     repeated = lines.groupBy("name").agg(F.min("at").alias("first"), F.max("at").alias("final")).where("first < final").select("name", "first")
     copies = lines.join(repeated, "name").where("first < at").select("at")
     dropped = copies.union(_near_copies(lines, documents, id_col, text_col))
