@@ -1,14 +1,18 @@
 """Streams equal their batch jobs, whatever the micro-batch boundaries."""
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from helpers import comment, messages, quote
 from tickerpulse.operators.decode import parse_comment_log
 from tickerpulse.plans import jobs as J
 from tickerpulse.plans import symbol_mentions as SM
+from tickerpulse.plans.ingest import publish_comments
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.sinks.result_table import read_table
-from tickerpulse.schemas import RESULT_COLUMNS
+from tickerpulse.schemas import FORUM_RECORD, RESULT_COLUMNS
 from tickerpulse.streaming import jobs as ST
 
 
@@ -43,6 +47,24 @@ def test_redelivered_message_emits_nothing(spark, scratch_dir):
     assert spark.read.parquet(f"{out}/sink").count() == 1
 
 
+def test_stream_takes_a_streaming_dataframe(spark, scratch_dir):
+    symbols = spark.createDataFrame([("AAPL",)], "symbol string")
+    log = messages(spark, [comment("c1", "2024-10-28 10:00:00", "AAPL up"), comment("c2", "2024-10-28 10:00:00", "nothing")])
+    log.write.parquet(f"{scratch_dir}/src")
+    subscribed = spark.readStream.schema(log.schema).parquet(f"{scratch_dir}/src")
+    run = ST.symbol_mentions_stream(spark, subscribed, symbols, [], _lex(), f"{scratch_dir}/out")
+    assert [r.id for r in run.result().collect()] == ["c1"]
+
+
+def test_published_comments_keep_the_order_of_their_versions(spark, scratch_dir):
+    # Made-up records: one comment fetched twice, the newer version listed first.
+    rows = [("a", ("u", "n"), 1730124000.0, score, "/c/a/", "text", "t3_x", "f", dt.datetime(2024, 10, 28, hour)) for score, hour in ((9, 20), (1, 15))]
+    spark.createDataFrame(rows, FORUM_RECORD).write.parquet(f"{scratch_dir}/forum")
+    publish_comments(spark, f"{scratch_dir}/forum", f"{scratch_dir}/out", "2024-10-28 00:00:00")
+    sent = spark.read.parquet(f"{scratch_dir}/out/topic").orderBy("timestamp").collect()
+    assert [json.loads(bytes(r.value))["score"] for r in sent] == [1, 9]
+
+
 def _lex():
     from helpers import CASE_LEXICON
 

@@ -12,11 +12,12 @@ from tickerpulse.schemas import COMMENT_FIELDS
 DEFAULT_START = "2024-10-28 00:00:00"
 
 
-def comment_records(forum: DataFrame, start: str = DEFAULT_START) -> DataFrame:
+def comment_records(forum: DataFrame, start: str = DEFAULT_START, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records with an author, created at or after ``start`` (Eastern wall text, inclusive).
 
     ``created_est`` is the Eastern wall time of ``created_utc`` with the
     fraction dropped; in the repeated autumn hour two instants share a text.
+    ``keep`` names further columns of the records to carry along.
     """
     instant = F.timestamp_seconds(F.floor(F.col("created_utc")))
     rows = forum.where(F.col("author").isNotNull()).select(
@@ -26,6 +27,7 @@ def comment_records(forum: DataFrame, start: str = DEFAULT_START) -> DataFrame:
         "score",
         "permalink",
         "body",
+        *keep,
     )
     return rows.where(F.col("created_est") >= F.lit(start))
 

@@ -87,14 +87,18 @@ def publish_landed_quotes(spark: SparkSession, landing: str, topic: str, checkpo
 
 
 def comment_messages(rows: DataFrame) -> DataFrame:
-    """Comment messages keyed by the comment id, value the UTF-8 JSON of the six fields."""
+    """Comment messages keyed by the comment id, value the UTF-8 JSON of the six fields.
+
+    A message bears the time at which its record was fetched, so the newest
+    version of a comment is the latest message with its key.
+    """
     return rows.select(
         F.col("id").cast("binary").alias("key"),
         comment_message_value(rows).cast("binary").alias("value"),
         F.lit("comments").alias("topic"),
         F.spark_partition_id().alias("partition"),
         F.lit(None).cast("long").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        F.col("received_at").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
@@ -106,7 +110,7 @@ def publish_comments(spark: SparkSession, forum_path: str, out: str, start: str)
     side output of records without an author, each with its own checkpoint.
     """
     records = spark.readStream.schema(FORUM_RECORD).parquet(forum_path)
-    published = publish_stream(comment_messages(comment_records(records, start)), f"{out}/topic", f"{out}/checkpoint/topic")
+    published = publish_stream(comment_messages(comment_records(records, start, keep=("received_at",))), f"{out}/topic", f"{out}/checkpoint/topic")
     aside = publish_stream(records_without_author(records), f"{out}/without_author", f"{out}/checkpoint/without_author")
     published.awaitTermination()
     aside.awaitTermination()

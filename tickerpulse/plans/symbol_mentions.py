@@ -29,9 +29,15 @@ def symbol_matches(parsed_comments: DataFrame, symbols: DataFrame, stop_words: I
     Messages are de-duplicated on their six fields first (``final`` follows
     from the body), so each payload is shuffled once, with copies folded
     before the shuffle; distinct messages times distinct tokens are then
-    distinct rows without a second de-duplication.
+    distinct rows without a second de-duplication. A stream remembers a
+    SHA-256 of the fields instead of whole comments.
     """
-    messages = parsed_comments.where("decodable").select(*COMMENT_FIELDS).dropDuplicates(COMMENT_FIELDS)
+    messages = parsed_comments.where("decodable").select(*COMMENT_FIELDS)
+    if messages.isStreaming:
+        digest = F.sha2(F.to_json(F.struct(*COMMENT_FIELDS)), 256)
+        messages = messages.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    else:
+        messages = messages.dropDuplicates(COMMENT_FIELDS)
     cleaned = with_final(messages, stop_words)
     tokens = explode_tokens(cleaned, *COMMENT_FIELDS, "final", token="symbol")
     return tokens.join(listed_symbols(symbols), "symbol", "inner").select(*KEY)

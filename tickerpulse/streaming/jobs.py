@@ -29,14 +29,19 @@ from tickerpulse.sources.words import Lexicon
 
 
 def stream_messages(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread_to: int | None = None
+    spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None, spread_to: int | None = None
 ) -> DataFrame:
     """A message log read as a stream; ``path`` is a folder, a file or a glob.
 
+    A streaming DataFrame with the log's columns, such as a subscription to a
+    broker topic, is taken as it is.
+
     ``spread_to`` redistributes each micro-batch over that many tasks, for
     logs stored as a few large files (a broker source has one partition per
     topic partition and can split them itself).
     """
+    if not isinstance(path, str):
+        return path.repartition(spread_to) if spread_to else path
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
