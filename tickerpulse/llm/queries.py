@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tickerpulse.llm.fingerprints import fingerprint_edits
+from tickerpulse.llm.infilling import fill_in_middle, restored_text
 from tickerpulse.llm.languages import identify_languages, language_profiles
 from tickerpulse.llm.line_dedup import drop_repeated_lines
 from tickerpulse.llm.mixing import keyword_topic, mix_sources
@@ -107,3 +108,13 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     mixed = mix_sources(documents, keyword_topic(F.col("text"), TOPICS))
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "weight", "sampled")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, with checksums of the result and of the text restored from it."""
+    made = fill_in_middle(_table(spark, folder, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
