@@ -80,14 +80,36 @@ def test_empty_tables_and_null_ids(spark):
 def test_repeated_lines(spark):
     texts = {
         1: "a b c d e f g h\nx", 2: "a b c d e f g Z\nx\n\n", 3: "a b c d e f g h i", 4: "a b c d e f h i", 5: None,
-        6: "b c d e f g h i k", 7: "q w e r t y u i\n  q w e r t y u i ", 8: "b a c d e f g h", 9: "m n o p q r s\nm n o p q r Z",
+        6: "b c d e f g h i k", 10: "t1 t2 t3 t4 t5 t6 t7\nt1 t2 t3 t4 t5 t6 Z", 11: "t1 t2 t3 t4 t5 t6 t7 t8", 7: "q w e r t y u i\n  q w e r t y u i ", 8: "b a c d e f g h", 9: "m n o p q r s\nm n o p q r Z",
     }
     rows = {r.doc_id: (r.text, r.lines_dropped) for r in drop_repeated_lines(table(spark, texts)).collect()}
     assert rows == {
         1: (texts[1], 0), 2: ("\n", 2), 3: ("", 1), 4: ("", 1), 5: (None, 0), 6: (texts[6], 0), 7: ("q w e r t y u i", 1), 8: (texts[8], 0), 9: (texts[9], 0),
+        10: (texts[10], 0), 11: ("", 1),  # only lines of eight words or more may go, also when the earlier one is shorter
     }
 
 
+def test_repeated_lines_keep_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, "a\nb", 5, "x"), (2, "b", 6, "y")], "doc_id long, text string, _id long, line_doc string")
+    assert sorted(map(tuple, drop_repeated_lines(rows).collect())) == [(1, "a\nb", 5, "x", 0), (2, "", 6, "y", 1)]
+
+
+def thue_morse(n, letters):
+    """Made-up words of 2**n letters whose polynomial sums modulo 2**64 are equal."""
+    return "".join(letters[bin(i).count("1") % 2] for i in range(1 << n))
+
+
+def test_long_words_with_equal_sums_are_told_apart(spark):
+    texts = {1: thue_morse(10, "ab"), 2: thue_morse(10, "ba")}
+    assert {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts)).collect()} == {1: 1, 2: 2}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    pieces = packing.pack_documents(table(spark, texts), path, capacity=4096).orderBy("doc_id", "start").collect()
+    for k, text in texts.items():
+        ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces if p.doc_id == k])
+        assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_packing_is_an_exact_round_trip(spark, monkeypatch):
     monkeypatch.setattr(packing, "WINDOW_TOKENS", 5000)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.quality import let
-from tickerpulse.llm.storage import stored
+from tickerpulse.llm.storage import stored, unused_name
 
 #: Shorter lines are compared word for word only: one word is too much of them.
 MIN_WORDS = 8
@@ -47,7 +47,8 @@ def _half_keys(line: Column, words: Column) -> Column:
         return F.shiftleft(F.xxhash64(F.call_function("substring_index", line, F.lit(" "), -(n - F.floor(n / 2)).cast("int"))), 1).bitwiseOR(F.lit(1))
 
     keys = F.array(begin(words), end(words), F.when(words % 2 == 1, end(words - 1)).otherwise(begin(words - 1)))
-    return F.when(words >= MIN_WORDS, keys).otherwise(F.array().cast("array<bigint>"))
+    # A line of MIN_WORDS words can repeat one that has a word less.
+    return F.when(words >= MIN_WORDS - 1, keys).otherwise(F.array().cast("array<bigint>"))
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -92,12 +93,12 @@ def _without(words: Column, place: Column) -> Column:
 
 
 def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Places of lines that differ by one word from an earlier line."""
+    """First places of lines that differ by one word from an earlier line; ``lines`` has each distinct line once."""
     keyed = lines.select("name", F.explode("halves").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("name.a").alias("low"), F.max("name.a").alias("high")).where("low < high").select("key")
     # Which halves a line shares: the odd word may be in the other one.
     suspects = keyed.join(shared, "key").select("name", (F.col("key") % 2 == 0).alias("begin")).groupBy("name").agg(F.max("begin").alias("begin"), F.min("begin").alias("only_begin"))
-    places = stored(lines.join(suspects, "name").groupBy("name").agg(F.min("at").alias("at"), F.any_value("begin").alias("begin"), F.any_value("only_begin").alias("only_begin")), "suspect-lines")
+    places = stored(lines.join(suspects, "name").select("name", F.col("first").alias("at"), "begin", "only_begin"), "suspect-lines")
     wanted = places.select(F.col("at.id").alias(id_col)).distinct()
     texts = _lines(documents.join(wanted, documents[id_col].eqNullSafe(wanted[id_col]), "left_semi"), id_col, text_col).dropDuplicates(["at"])
     found = stored(places.join(texts, "at").withColumn("words", F.split("line", " ")).drop("line"), "suspect-texts")
@@ -118,6 +119,7 @@ def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col:
     )
     earlier = found.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
     both = pairs.join(found.select("at", "words"), "at").join(earlier, "earlier")
+    both = both.where(F.size("words") >= MIN_WORDS)
     return both.where(_without(F.col("words"), F.col("place")) == _without(F.col("earlier_words"), F.col("other"))).select("at").distinct()
 
 
@@ -137,12 +139,15 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     name = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"))
     counted = _lines(documents, id_col, text_col).withColumn("n", n)  # a column of its own, so that each line is counted once
     lines = stored(counted.select("at", name.alias("name"), _half_keys(F.col("line"), F.col("n")).alias("halves")), "lines")
-    repeated = lines.groupBy("name").agg(F.min("at").alias("first"), F.max("at").alias("final")).where("first < final").select("name", "first")
-    copies = lines.join(repeated, "name").where("first < at").select("at")
-    dropped = copies.union(_near_copies(lines, documents, id_col, text_col))
-    by_text = dropped.groupBy(F.col("at.id").alias("_id"), F.col("at.copy").alias("_copy")).agg(F.collect_set("at.no").alias("_dropped"))
+    distinct = lines.groupBy("name").agg(F.min("at").alias("first"), F.max("at").alias("final"), F.any_value("halves").alias("halves"))
+    distinct = stored(distinct, "distinct-lines")
+    repeated = distinct.where("first < final").select("name", "first")
+    copies = lines.select("name", "at").join(repeated, "name").where("first < at").select("at")
+    dropped = copies.union(_near_copies(distinct, documents, id_col, text_col))
+    doc, copy, gone = (unused_name(documents, name) for name in ("line_doc", "line_copy", "line_numbers"))
+    by_text = dropped.groupBy(F.col("at.id").alias(doc), F.col("at.copy").alias(copy)).agg(F.collect_set("at.no").alias(gone))
     text = F.split(text_col, "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), "_dropped")
-    joined = documents.join(by_text, documents[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_copy")), "left")
-    shorter = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(let(text, lambda t: F.array_join(F.transform(kept, lambda k: F.get(t, k)), "\n")))
-    return joined.withColumn(text_col, shorter).withColumn("lines_dropped", F.coalesce(F.size("_dropped"), F.lit(0))).drop("_id", "_copy", "_dropped")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), gone)
+    joined = documents.join(by_text, documents[id_col].eqNullSafe(F.col(doc)) & (F.xxhash64(text_col) == F.col(copy)), "left")
+    shorter = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(let(text, lambda t: F.array_join(F.transform(kept, lambda k: F.get(t, k)), "\n")))
+    return joined.withColumn(text_col, shorter).withColumn("lines_dropped", F.coalesce(F.size(gone), F.lit(0))).drop(doc, copy, gone)

@@ -14,12 +14,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.storage import stored
+from tickerpulse.llm.storage import stored, unused_name
 
 ROUNDS = 30
 #: Fitting ends when every sum is this close to its target.
 TOLERANCE = 0.001
 UNKNOWN = "unknown"
+#: Bytes of UTF-8 that make a token, on average over languages and scripts.
+TOKEN_BYTES = 4
 
 
 def keyword_topic(text: Column, topics: dict[str, list[str]], other: str = "general") -> Column:
@@ -73,6 +75,7 @@ def _rate(cells: DataFrame, share: float) -> float:
 def mix_sources(
     documents: DataFrame, topic: Column, share: float = 0.7, power: float = 0.7, targets: dict[str, DataFrame] | None = None,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
+    tokens: Column | None = None,
 ) -> DataFrame:
     """``documents`` with ``topic``, ``tokens``, ``probability``, ``weight`` and ``sampled``.
 
@@ -81,16 +84,19 @@ def mix_sources(
     expected part of all tokens that is drawn. A group too small for its target
     is drawn whole, and ``weight`` (otherwise 1) says how often to repeat it.
 
-    Tokens are counted as words between spaces. A null source or language is a
+    ``tokens`` counts the tokens of a document (null: none), such as a column
+    joined from :func:`tickerpulse.llm.token_counts.count_tokens`. Without it
+    they are estimated from the size of the text, TOKEN_BYTES each. A null source or language is a
     group of its own, UNKNOWN. The draw depends on a document's id and text
     alone, so repeated rows share their fate and a second run draws the same.
     An existing column with a result's name is replaced.
     """
-    names = {"source": "_source", "lang": "_lang", "topic": "_topic"}
-    groups = {"_source": F.col(source_col).cast("string"), "_lang": F.col(lang_col).cast("string"), "_topic": topic}
-    counted = documents.drop("tokens", "probability", "weight", "sampled").withColumns({k: F.coalesce(v, F.lit(UNKNOWN)) for k, v in groups.items()})
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = counted.withColumn("tokens", F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long"))
+    results = ("topic", "tokens", "probability", "weight", "sampled")
+    names = {k: unused_name(documents, f"{k}_group") for k in ("source", "lang", "topic")}
+    groups = {names["source"]: F.col(source_col).cast("string"), names["lang"]: F.col(lang_col).cast("string"), names["topic"]: topic}
+    size = F.ceil(F.octet_length(text_col) / TOKEN_BYTES) if tokens is None else tokens
+    counted = documents.withColumns({k: F.coalesce(v, F.lit(UNKNOWN)) for k, v in groups.items()} | {"tokens": F.coalesce(size.cast("long"), F.lit(0))})
+    counted = counted.drop(*(c for c in results if c != "tokens"))
     cells = stored(counted.groupBy(*groups).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
     if targets is None:
         wanted = {k: stored(tempered_shares(cells, k, power), "mixing-targets") for k in groups}
@@ -100,5 +106,5 @@ def mix_sources(
     scaled = F.when(F.col("tokens") > 0, _rate(fitted, share) * F.col("fitted") / F.col("tokens")).otherwise(1.0)
     odds = fitted.select(*groups, F.least(scaled, F.lit(1.0)).alias("probability"), F.greatest(scaled, F.lit(1.0)).alias("weight"))
     draw = F.pmod(F.xxhash64(F.lit("mixing"), id_col, text_col), F.lit(1 << 40)) / float(1 << 40)
-    drawn = counted.join(odds, list(groups)).withColumn("sampled", draw < F.col("probability")).withColumn("topic", F.col("_topic"))
-    return drawn.drop("_source", "_lang", "_topic")
+    drawn = counted.join(odds, list(groups)).withColumn("sampled", draw < F.col("probability")).withColumn("topic", F.col(names["topic"]))
+    return drawn.drop(*groups)

@@ -20,6 +20,7 @@ from tickerpulse.llm.near_duplicates import near_duplicates
 from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.personal_data import find_personal_data
 from tickerpulse.llm.quality import judge_quality
+from tickerpulse.llm.similarity_join import similar_documents
 from tickerpulse.llm.token_counts import count_tokens, ranked_scores
 from tickerpulse.llm.url_filters import judge_urls
 
@@ -118,3 +119,8 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 % or more, without a missed link."""
+    return similar_documents(_table(spark, folder, "documents"))

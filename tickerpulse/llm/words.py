@@ -7,6 +7,7 @@ few NumPy passes over the UTF-8 buffer, without making Python strings.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+#: Text worked on at once; tables and temporary arrays grow with it.
+SLICE_BYTES = 250_000
+#: From this many bytes on, different words could be built to have equal sums.
+LONG_WORD = 512
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
@@ -115,4 +119,6 @@ def split_words(texts: pa.Array, lower: bool = False, marks: bool = False) -> Wo
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, n), out=sums[1:])
     hashed = mix((sums[stop] - sums[start]) * powers(_INVERSE, n + 1)[start])
+    for i in np.flatnonzero(stop - start >= LONG_WORD):
+        hashed[i] = int.from_bytes(hashlib.blake2b(data[start[i] : stop[i]], digest_size=8).digest(), "little")
     return Words(data, start, stop, hashed, np.searchsorted(start, at))
