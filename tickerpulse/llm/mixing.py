@@ -45,16 +45,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     fitted = cells.withColumn("fitted", F.col("tokens").cast("double"))
     for _ in range(ROUNDS):
-        off = []
+        worst = 0.0
         for dimension, target in targets.items():
+            # Stored, so that each plan stays as small as the first.
             sums = fitted.groupBy(dimension).agg(F.sum("fitted").alias("now")).join(target, dimension, "left")
             factor = F.when((F.col("now") > 0) & F.col("share").isNotNull(), F.col("share") * total / F.col("now")).otherwise(1.0)
-            fitted = fitted.join(sums.select(dimension, factor.alias("factor")), dimension).withColumn("fitted", F.col("fitted") * F.col("factor"))
-            fitted = fitted.withColumnRenamed("factor", f"factor_{dimension}")
-            off.append(F.max(F.abs(F.col(f"factor_{dimension}") - 1)))
+            factors = stored(sums.select(dimension, factor.alias("factor")), "mixing-factors")
+            worst = max(worst, factors.agg(F.max(F.abs(F.col("factor") - 1))).first()[0] or 0.0)
+            fitted = fitted.join(factors, dimension).select(*cells.columns, (F.col("fitted") * F.col("factor")).alias("fitted"))
         fitted = stored(fitted, "mixing")
-        worst = max(x or 0.0 for x in fitted.agg(*(o.alias(f"off{k}") for k, o in enumerate(off))).first())
-        fitted = fitted.select(*cells.columns, "fitted")
         if worst < TOLERANCE:
             break
     return fitted

@@ -180,7 +180,7 @@ def _can_overlap(percent: int) -> Column:
 
 
 def _links(sets: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Components ``(node, root)`` of the sets that have a similar one.
+    """Components ``(no, root)`` of the sets that share a first item with another.
 
     Sets that share one of their first items meet under that item. There they
     are compared with one set, then with another drawn by hash; only what is
@@ -196,7 +196,7 @@ def _links(sets: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     heads = heads.withColumn("place", F.col("place") + F.col("own")).drop("own")
     shared = heads.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
     members = stored(heads.join(shared, "key"), "first-items")
-    roots, links = members.select("no").distinct().withColumn("root", F.col("no")), None
+    roots = members.select("no").distinct().withColumn("root", F.col("no"))
     # The words of a bitmap are columns of their own, which keeps the condition short enough to be compiled.
     marks = marks.select("no", *(F.col("parity")[k].alias(f"mark{k}") for k in range(MARKS)))
     differing = reduce(add, (F.bit_count(F.col(f"x.mark{k}").bitwiseXOR(F.col(f"y.mark{k}"))) for k in range(MARKS)))
@@ -217,10 +217,13 @@ def _links(sets: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
         pairs = placed.alias("x").join(against.alias("y"), (F.col("x.key") == F.col("y.key")) & chosen & _can_overlap(percent))
         pairs = pairs.select(F.col("x.no").alias("a"), F.col("y.no").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
         found = _overlapping(pairs, fragments, percent)
-        links = stored(found if links is None else links.union(found), "similar-pairs")
-        joined = stored(connected_components(links), "components")
-        roots = members.select("no").distinct().join(joined, F.col("no") == F.col("node"), "left").select("no", F.coalesce("root", "no").alias("root"))
-    return joined
+        # One link between two components will do, however many of their sets are similar.
+        ends = found.join(roots.select(F.col("no").alias("a"), F.col("root").alias("root_a")), "a")
+        ends = ends.join(roots.select(F.col("no").alias("b"), F.col("root").alias("root_b")), "b")
+        links = stored(ends.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), "similar-pairs")
+        joined = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("least"))
+        roots = stored(roots.join(joined, "root", "left").select("no", F.coalesce("least", "root").alias("root")), "components")
+    return roots
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
@@ -249,7 +252,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     wanted = stored(comparable.select(F.monotonically_increasing_id().alias("no"), "least", "node"), "comparable")
     sets = stored(_compared_sets(documents, id_col, text_col, wanted, width), "compared-sets")
     joined = _links(stored(_in_order(sets), "ordered-sets"), sets.select("no", "parity"), percent)
-    placed = joined.join(wanted, joined["node"] == wanted["no"]).select(wanted["node"], "root", "least")
+    placed = joined.join(wanted, "no").select("node", "root", "least")
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     components = stored(placed.join(least, "root").select("node", "component_id"), "linked")
     ids = nodes.join(components, "node", "left").select("node", F.coalesce("component_id", "least").alias("component_id"))
