@@ -147,3 +147,11 @@ def test_white_space_and_number_suffixes_in_quotes(spark):
     log = messages(spark, [good, bad, blank], topic="stocks")
     assert [(r.ticker, r.quote) for r in D.decode_quote_messages(log).collect()] == [("aapl", 1.5)]
     assert sorted(r.problem for r in D.invalid_quotes(log).collect()) == ["quote", "ticker"]
+
+
+def test_messages_hold_exactly_one_object_and_numbers_keep_their_digits(spark):
+    bad = [b'{"id": "x"}] junk }', b'{"id": "x"},{"id": "y"}', b'{"id": "x"} {"id": "y"}', b'{"id": 01}', b'{"id": "x"', b'[{"id": "x"}]']
+    good = {b'{"id": 1.50}': "1.50", b'{"id": 1e3}': "1e3", b'{"id": "a \\" 1.50"}': 'a " 1.50', b'{"id": -0.10, "body": "2, 3"}': "-0.10", b' {"id": "x"} ': "x"}
+    parsed = D.parse_comment_log(messages(spark, [*bad, *good])).orderBy("offset").collect()
+    assert [r.decodable for r in parsed] == [False] * len(bad) + [True] * len(good)
+    assert [r.id for r in parsed[len(bad):]] == list(good.values())

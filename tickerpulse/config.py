@@ -38,7 +38,8 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    When a local session names none, a new local folder is made and set. A
+    When a local session names none, a new local folder is made and
+    becomes its checkpoint folder. A
     cluster session must name one, as its executors share no local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
@@ -48,7 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="tickerpulse-")
-        spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)

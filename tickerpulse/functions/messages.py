@@ -12,16 +12,29 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+#: A JSON number outside strings, after everything before it: strings are skipped whole.
+NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]])"
+)
+END = "end-of-message"
+
+
 def decode_object(value: Column, schema: T.StructType) -> Column:
     """Parse UTF-8 JSON bytes into a one-element array of ``schema``, every field read as text.
 
-    The text is parsed as the only member of a JSON array, so text after the
-    object, or a second object, is noticed. The element is NULL unless there
-    is exactly one value; see :func:`is_json_object`.
+    The text is parsed as the first member of a JSON array whose second is a
+    mark, so a second object, or anything else after the first, is noticed.
+    The element is NULL unless exactly the object and the mark are found; see
+    :func:`is_json_object`. Numbers keep the digits with which they were sent.
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    members = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), T.ArrayType(schema), strict)
-    return F.transform(F.array(members), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    name = schema.names[0]
+    text = value_text(value)
+    # Numbers become texts, which the parser passes on unchanged.
+    text = F.when(text.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(text, NUMBER, '$1"$2"')).otherwise(text)
+    members = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{name}":"{END}"}}]')), T.ArrayType(schema), strict)
+    return F.transform(F.array(members), lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[name] == END), F.get(found, F.lit(0))))
 
 
 def is_json_object(value: Column, decoded: Column) -> Column:

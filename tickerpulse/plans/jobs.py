@@ -18,6 +18,7 @@ from tickerpulse.functions.times import wall_date
 from tickerpulse.operators import decode as D
 from tickerpulse.operators import polls as P
 from tickerpulse.operators import rollups as R
+from tickerpulse.operators import studies
 from tickerpulse.operators import symbols as S
 from tickerpulse.operators.cleaning import clean_comment_text, comment_tokens, with_final
 from tickerpulse.operators.forum import comment_records
@@ -32,6 +33,7 @@ from tickerpulse.operators.versions import unique_comment_messages
 from tickerpulse.plans import ingest as I
 from tickerpulse.plans import mentions as M
 from tickerpulse.plans import symbol_mentions as SM
+from tickerpulse.plans.daily import run_daily
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import CALENDAR_FIELDS, HOURLY_ROLLUP, RESULT_COLUMNS, STORED_RESULT
 from tickerpulse.sinks.messages import write_quarantine
@@ -233,6 +235,17 @@ def daily_session_run(
     return _store_priced(spark, rows, seen, "daily_session_run", inp, table)
 
 
+def lasting_daily_runs(spark: SparkSession, folder: str, state: str | None = None, cuts: list[dt.datetime] | None = None) -> DataFrame:
+    """Forum records and price polls, published and priced day by day into one lasting table.
+
+    ``state`` is the folder that holds the table, the published messages and
+    the marks; a later call goes on from there. Without it a new one is made.
+    """
+    inp = Inputs(spark, folder)
+    state = state or run_dir(spark, "lasting_daily_runs")
+    return run_daily(spark, inp.table("forum_comments"), inp.table("price_polls"), state, inp.stop_words, inp.lexicon, cuts)
+
+
 # ---------------------------------------------------------------- price polls
 
 
@@ -373,6 +386,29 @@ def sentiment_vs_volume(spark: SparkSession, folder: str) -> DataFrame:
     return R.sentiment_vs_volume(scored, inp.table("price_polls"))
 
 
+def _symbol_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed symbols named by the current version of each comment, with its sentiment."""
+    inp = Inputs(spark, folder)
+    comments = with_final(unique_comment_messages(D.decode_comment_messages(inp.comment_log)), inp.stop_words)
+    scored = comments.withColumn("sentiment", lexicon_sentiment(F.col("final"), inp.lexicon))
+    return studies.symbol_tokens(scored, inp.table("symbols"))
+
+
+def rising_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers with a larger share of an hour's mentions than of the day before."""
+    return studies.rising_tickers(_symbol_tokens(spark, folder))
+
+
+def co_mentioned_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of tickers that the same comments mention, with their overlap and sentiment."""
+    return studies.co_mentioned_tickers(_symbol_tokens(spark, folder))
+
+
+def mention_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Average price path from an hour before to an hour after mentions, by tone."""
+    return studies.mention_event_study(_priced(spark, folder), D.decode_quote_messages(Inputs(spark, folder).quote_log))
+
+
 def thread_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Priced mentions per discussion thread and ticker."""
     return R.thread_mentions(_priced(spark, folder))
