@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerpulse.config import EASTERN
-from tickerpulse.functions.times import wall_date
 from tickerpulse.operators import polls as P
 from tickerpulse.operators.cleaning import with_final
 from tickerpulse.operators.decode import decode_comment_messages, decode_quote_messages
 from tickerpulse.operators.forum import comment_records, records_without_author
 from tickerpulse.operators.versions import comment_versions, unique_comment_messages
 from tickerpulse.plans.ingest import LONG_COLUMNS, comment_messages, quote_csv_rows, quote_messages
-from tickerpulse.plans.mentions import TOLERANCE_SECONDS, priced_rows
+from tickerpulse.plans.mentions import priced_rows
 from tickerpulse.schemas import MESSAGE, RESULT_COLUMNS, STORED_RESULT
 from tickerpulse.sinks.fs import exists
 from tickerpulse.sinks.result_table import read_table, upsert_mentions
@@ -86,8 +85,11 @@ def run_once(
     quote_messages(quote_csv_rows(new_bars)).withColumn("date", day).write.mode("overwrite").partitionBy("date").parquet(f"{stocks}/run={run}")
 
     # Dates whose comments can have changed: one row per calendar day. A quote can also serve a comment just after midnight.
-    quoted = new_bars.select("datetime").union(new_bars.select(F.col("datetime") + F.make_dt_interval(secs=F.lit(TOLERANCE_SECONDS))))
-    days = fresh.select(F.substring("created_est", 1, 10).cast("date").alias("date")).union(quoted.select(wall_date(F.col("datetime")))).distinct()
+    landed = spark.read.schema(MESSAGE).parquet(f"{stocks}/run={run}")
+    sent = F.get_json_object(landed["value"].cast("string"), "$.datetime")
+    after_midnight = F.when(sent.substr(12, 8) > "23:59", F.date_add(sent.substr(1, 10).cast("date"), 1))
+    days = landed.select(F.explode(F.array(sent.substr(1, 10).cast("date"), after_midnight)).alias("date"))
+    days = days.union(spark.read.schema("value binary, date date").parquet(f"{comments}/run={run}").select("date")).distinct()
     days = [row.date for row in days.collect() if row.date]
     if days:
         decoded = decode_comment_messages(_messages(spark, comments, days))
