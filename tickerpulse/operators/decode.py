@@ -150,16 +150,33 @@ def comment_quarantine(log: DataFrame) -> DataFrame:
     return typed.select("topic", "partition", "offset", "key", "id", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def quote_quarantine(log: DataFrame) -> DataFrame:
-    """Every quote message that is no valid quote, from one parse ('malformed' or the failed check)."""
-    parsed = parse_quote_log(log)
+def _quote_problem() -> Column:
+    """The first check that a parsed quote message fails; NULL for a valid quote."""
     ticker = F.lower(strip_space(F.col("ticker")))
-    problem = (
+    return (
         F.when(~F.col("decodable"), "malformed")
         .when(ticker.isNull() | (ticker == ""), "ticker")
         .when(parse_offset_time(F.col("datetime")).isNull(), "datetime")
         .when(finite_number(F.col("quote")).isNull(), "quote")
     )
+
+
+def quote_quarantine(log: DataFrame) -> DataFrame:
+    """Every quote message that is no valid quote, from one parse ('malformed' or the failed check)."""
+    parsed = parse_quote_log(log)
+    ticker, problem = F.lower(strip_space(F.col("ticker"))), _quote_problem()
     return parsed.select("topic", "partition", "offset", "key", ticker.alias("ticker"), problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )
+
+
+def comment_times(log: DataFrame) -> DataFrame:
+    """Arrival of every comment message, whether it is decodable, and its event time if it has one."""
+    event_time = F.when(F.col("decodable"), parse_wall_time(F.col("created_est")))
+    return parse_comment_log(log).select("topic", "timestamp", "decodable", event_time.alias("event_time"))
+
+
+def quote_times(log: DataFrame) -> DataFrame:
+    """Arrival of every quote message, whether it is decodable, and the event time of valid quotes."""
+    event_time = F.when(_quote_problem().isNull(), parse_offset_time(F.col("datetime")))
+    return parse_quote_log(log).select("topic", "timestamp", "decodable", event_time.alias("event_time"))

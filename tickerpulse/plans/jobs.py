@@ -17,6 +17,7 @@ from tickerpulse.config import run_dir
 from tickerpulse.functions.times import wall_date
 from tickerpulse.operators import decode as D
 from tickerpulse.operators import polls as P
+from tickerpulse.operators import health
 from tickerpulse.operators import rollups as R
 from tickerpulse.operators import studies
 from tickerpulse.operators import symbols as S
@@ -474,6 +475,13 @@ def late_messages(spark: SparkSession, folder: str, comment_delay_s: int = 3600,
     return late(comments.unionByName(quotes), {"comments": comment_delay_s, "stocks": quote_delay_s})
 
 
+def topic_health(spark: SparkSession, folder: str, comment_delay_s: int = 3600, quote_delay_s: int = 7200) -> DataFrame:
+    """Hourly traffic, broken and repeated messages and arrival delays of both topics."""
+    inp = Inputs(spark, folder)
+    comments = health.topic_health(inp.comment_log, D.comment_times(inp.comment_log), comment_delay_s)
+    return comments.unionByName(health.topic_health(inp.quote_log, D.quote_times(inp.quote_log), quote_delay_s))
+
+
 def quote_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Every quote message as its nine text fields (bounded stream from the earliest offset)."""
     log = table_path(folder, "quote_log")

@@ -74,6 +74,16 @@ RESULT = T.StructType(
 # The result table as stored: the result columns and the comment-date partition.
 STORED_RESULT = T.StructType(list(RESULT.fields) + [T.StructField("date", T.DateType())])
 
+# Comment texts that the priced stream keeps beside its table until their quotes arrive.
+COMMENT_TEXT = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("version", T.StructType([MESSAGE["timestamp"], MESSAGE["partition"], MESSAGE["offset"]])),
+        T.StructField("created_est", T.TimestampType()),
+        T.StructField("text", T.StructType([RESULT["author"], RESULT["score"], RESULT["permalink"], RESULT["body"]])),
+    ]
+)
+
 # The hourly rollup table maintained by the priced stream.
 HOURLY_ROLLUP = T.StructType(
     [
@@ -82,7 +92,7 @@ HOURLY_ROLLUP = T.StructType(
         T.StructField("ticker", T.StringType()),
         T.StructField("mentions", T.LongType()),
         T.StructField("avg_sentiment", T.DoubleType()),
-        T.StructField("month", T.StringType()),
+        T.StructField("date", T.DateType()),
     ]
 )
 

@@ -17,7 +17,9 @@ files are sorted by ticker then datetime for range reads, and
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +109,29 @@ def _replace_partitions(
     return staged
 
 
-def upsert_mentions(spark: SparkSession, rows: DataFrame, seen: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+def _dates(rows: DataFrame) -> list[dt.date]:
+    return [date for (date,) in rows.select("date").distinct().collect()]  # one row per calendar day
+
+
+def _empty_dates(rows: DataFrame, path: str, dates: Iterable[dt.date]) -> None:
+    """Empty partitions that lost their last row: no new partition takes their place."""
+    for date in dates:
+        rows.where("false").drop("date").coalesce(1).write.mode("overwrite").parquet(f"{path}/date={date}")
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str, dates: list[dt.date], cluster_cols: list[str]) -> None:
+    """Let ``rows`` take the place of all that the table at ``path`` holds for ``dates``."""
+    (
+        laid_out(rows, "date", cluster_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
+    _empty_dates(rows, path, set(dates) - set(_dates(rows)))
+
+
+def upsert_mentions(spark: SparkSession, rows: DataFrame, seen: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> list[dt.date]:
     """Merge priced mentions into the table at ``path``, which follows the newest version of each comment.
 
     ``rows`` holds each (id, ticker) once. ``seen`` has ``(id, version, date)``
@@ -118,13 +142,13 @@ def upsert_mentions(spark: SparkSession, rows: DataFrame, seen: DataFrame, path:
 
     The versions are kept beside the table, in ``<path>_versions``, to which
     each run adds those that are new. They are added after the rows, so a run
-    that broke off can be repeated.
+    that broke off can be repeated. Returns the dates whose rows were replaced.
     """
     log, key, cluster_cols = f"{path}_versions", ["id", "ticker"], ["ticker", "datetime", "id"]
     if not exists(spark, path):
         seen.write.mode("overwrite").parquet(log)
         upsert(spark, rows, path, key, "date", cluster_cols, max_records_per_file=max_records_per_file, unique_keys=True)
-        return
+        return _dates(spark.read.schema(rows.schema).parquet(path))
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
     try:
         known = spark.read.schema(seen.schema).parquet(log).groupBy("id").agg(F.max(F.struct("version", "date")).alias("known"))
@@ -139,14 +163,14 @@ def upsert_mentions(spark: SparkSession, rows: DataFrame, seen: DataFrame, path:
         merged = rows.join(current.select("id"), "id", "left_semi").select(*rows.columns).unionByName(
             stored.join(outdated, "id", "left_anti").select(*rows.columns)
         )
-        before = stored.select("date").distinct().collect()  # one row per calendar day
+        before = _dates(stored)
         staged = _replace_partitions(
             spark, keep_latest(merged, key), path, f"{staging}/rows", "date", cluster_cols, max_records_per_file
         )
-        # A date that lost its last row has no staged partition to replace it.
-        for (date,) in set(before) - set(staged.select("date").distinct().collect()):
-            staged.where("false").drop("date").coalesce(1).write.mode("overwrite").parquet(f"{path}/date={date}")
+        after = _dates(staged)
+        _empty_dates(staged, path, set(before) - set(after))
         newer.select("id", "version", "date").write.mode("append").parquet(log)
+        return sorted({*before, *after})
     finally:
         delete_own(spark, staging)
 

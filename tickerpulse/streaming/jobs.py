@@ -9,6 +9,7 @@ everything present and stop; without it the query keeps running.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -23,10 +24,13 @@ from tickerpulse.operators.cleaning import explode_tokens, with_final
 from tickerpulse.operators.joins import MAX_BROADCAST_TICKERS, broadcast_if_small, interval_join
 from tickerpulse.operators.sentiment import lexicon_sentiment
 from tickerpulse.plans import symbol_mentions as SM
-from tickerpulse.schemas import CALENDAR_FIELDS, MESSAGE, RESULT_COLUMNS, STORED_RESULT
-from tickerpulse.sinks.result_table import ORDER_COL, upsert
+from tickerpulse.schemas import CALENDAR_FIELDS, COMMENT_TEXT, MESSAGE, RESULT_COLUMNS, STORED_RESULT
+from tickerpulse.sinks.result_table import ORDER_COL, replace_dates, upsert_mentions
 from tickerpulse.sources.words import Lexicon
 
+# Where a comment message stands in its topic; later messages carry newer versions.
+VERSION = ["timestamp", "partition", "offset"]
+
 
 def stream_messages(
     spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None, spread_to: int | None = None
@@ -137,18 +141,15 @@ def quote_dedup_stream(
 # ---------------------------------------------------------------- comments x quotes
 
 
-def _comment_mentions(
-    spark: SparkSession,
-    comment_log: str,
-    stop_words: Iterable[str],
-    delay: str,
-    max_files: int | None,
-    tickers: DataFrame | None = None,
-    spread_to: int | None = None,
-) -> DataFrame:
-    decoded = D.decode_comment_messages(stream_messages(spark, comment_log, max_files, spread_to))
-    comments = with_final(decoded.where(F.col("id").isNotNull() & (F.trim("id") != "") & F.col("created_est").isNotNull()), stop_words)
-    tokens = explode_tokens(comments, *[c for c in comments.columns if c != "tokens"], token="ticker")
+def _identified_comments(log: DataFrame) -> DataFrame:
+    """Decoded comment messages that name a comment."""
+    return D.decode_comment_messages(log).where(F.col("id").isNotNull() & (F.trim("id") != ""))
+
+
+def _comment_mentions(log: DataFrame, stop_words: Iterable[str], delay: str, tickers: DataFrame | None = None) -> DataFrame:
+    """One slim row per comment message and token: the comment's text stays out of the join state."""
+    comments = with_final(_identified_comments(log).where(F.col("created_est").isNotNull()), stop_words)
+    tokens = explode_tokens(comments, "id", *VERSION, "created_est", token="ticker")
     if tickers is not None:
         # Only tokens that can be tickers enter the join state.
         tokens = tokens.join(broadcast_if_small(tickers.select("ticker").distinct(), MAX_BROADCAST_TICKERS), "ticker", "left_semi")
@@ -173,17 +174,20 @@ def interval_join_stream(
     max_files_per_trigger: int | None = None,
     tickers: DataFrame | None = None,
     spread_to: int | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """Watermarked stream-stream interval join of mentions and quotes.
 
     The range condition between the two event times lets Spark drop join
     state once both watermarks have passed it. ``tickers`` (a static table
     with a ``ticker`` column, such as the symbol universe) keeps ordinary
-    words out of the join state.
+    words out of the join state, and ``salts`` > 1 spreads the minute of a hot
+    ticker over that many tasks (see :func:`interval_join`). A match names its
+    comment by id and message position; it carries none of its text.
     """
-    mentions = _comment_mentions(spark, comment_log, stop_words, comment_delay, max_files_per_trigger, tickers, spread_to)
+    mentions = _comment_mentions(stream_messages(spark, comment_log, max_files_per_trigger, spread_to), stop_words, comment_delay, tickers)
     quotes = _quotes(spark, quote_log, quote_delay, max_files_per_trigger, spread_to)
-    return interval_join(mentions, quotes, tolerance_seconds)
+    return interval_join(mentions, quotes, tolerance_seconds, salts=salts)
 
 
 def interval_quote_join_stream(
@@ -201,11 +205,50 @@ def interval_quote_join_stream(
     return run_to_files(rows, f"{out}/sink", f"{out}/checkpoint")
 
 
-def priced_rows_of_batch(batch: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Score the matches of one micro-batch and give them the table's date and merge order."""
-    scored = batch.withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon))
-    order = F.struct("timestamp", "partition", "offset", "datetime", "quote")
-    return scored.select(*RESULT_COLUMNS, wall_date(F.col("created_est")).alias("date"), order.alias(ORDER_COL))
+def _comments_seen(log: DataFrame, delay: str) -> DataFrame:
+    """Every comment message once, with its text; those behind the watermark are left out, as in the join.
+
+    A message without a readable event time counts by its arrival.
+    """
+    seen_at = F.coalesce("created_est", "timestamp").alias("seen_at")
+    text = F.struct("author", "score", "permalink", "body").alias("text")
+    seen = _identified_comments(log).select("id", *VERSION, "created_est", text, seen_at)
+    return seen.withWatermark("seen_at", delay).dropDuplicatesWithinWatermark(["partition", "offset"]).drop("seen_at")
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table: str, stop_words: Iterable[str], lexicon: Lexicon) -> list[dt.date]:
+    """Merge one micro-batch of comments seen and matches found into ``table``; returns the dates it changed.
+
+    The texts of the comments go to ``<table>_comments``, in a folder for each
+    date and micro-batch, so a repeated micro-batch replaces its own. Matches
+    pick up their text there, from the dates that they need, once the join has
+    found them; only priced comments are cleaned and scored. Files of dates
+    that the watermark has passed are no longer read.
+    """
+    spark, texts = batch.sparkSession, f"{table}_comments"
+    rows = batch.withColumn("version", F.struct(*VERSION)).withColumn("date", wall_date(F.col("created_est")))
+    (
+        rows.where("text is not null and date is not null")
+        .select("id", "version", "created_est", "text", "date", F.lit(batch_id).alias("batch"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(texts)
+    )
+    seen = rows.groupBy("id").agg(F.max(F.struct("version", "date")).alias("latest")).select("id", "latest.*")
+    matches = rows.where("ticker is not null").join(seen.select("id", "version"), ["id", "version"], "left_semi")
+    latest_quote = F.max(F.struct("datetime", "quote", *CALENDAR_FIELDS)).alias("price")
+    prices = (
+        matches.groupBy("id", "version", "date", "ticker").agg(latest_quote)
+        .groupBy("id", "version", "date").agg(F.collect_list(F.struct("ticker", "price.*")).alias("prices"))
+    )
+    days = [day for (day,) in matches.select("date").distinct().collect()]  # one row per calendar day
+    if days:
+        stored = spark.read.schema(COMMENT_TEXT).option("basePath", texts).parquet(*[f"{texts}/date={day}" for day in days])
+    else:
+        stored = spark.createDataFrame([], COMMENT_TEXT)
+    comments = stored.select("id", "version", "created_est", "text.*").join(prices, ["id", "version"])
+    scored = with_final(comments, stop_words).withColumn("sentiment", lexicon_sentiment(F.col("final"), lexicon))
+    order = F.struct(*[f"version.{c}" for c in VERSION], "datetime", "quote").alias(ORDER_COL)
+    priced = scored.select("*", F.inline("prices")).select(*RESULT_COLUMNS, "date", order)
+    return upsert_mentions(spark, priced, seen, table)
 
 
 def priced_mentions_stream(
@@ -221,66 +264,51 @@ def priced_mentions_stream(
     rollup_table: str | None = None,
     tickers: DataFrame | None = None,
     spread_to: int | None = None,
+    salts: int = 1,
+    comment_delay: str = "1 hour",
 ) -> StreamingQuery:
-    """The flagship as a stream: interval join, then a keyed upsert per micro-batch.
-
-    The join emits every match as soon as both sides are present; the upsert
-    keeps, per (id, ticker), the latest comment version and its latest
-    quote (ties to the larger quote), so the as-of pick is the merge order
-    of the table and a replayed micro-batch changes nothing. With
-    ``rollup_table``, hourly mention counts and mean sentiment of the touched
-    hours are recomputed from the table after each upsert.
+    """The flagship as a stream: interval join, then a merge into the table per micro-batch.
+
+    The join emits every match as soon as both sides are present; the table
+    keeps, per (id, ticker), the latest quote (ties to the larger quote) of
+    the comment's latest version, so the as-of pick is its merge order and a
+    replayed micro-batch changes nothing. Each micro-batch also tells which
+    comment versions it saw: an edit takes out the rows of the older version,
+    also where it no longer names the ticker. Edits that arrive behind the
+    watermark are ignored as a whole. With ``rollup_table``, the hourly
+    mention counts and mean sentiment of the changed dates follow the table.
     """
-    joined = interval_join_stream(
-        spark, comment_log, quote_log, stop_words, max_files_per_trigger=max_files_per_trigger, tickers=tickers,
-        spread_to=spread_to,
+    log = stream_messages(spark, comment_log, max_files_per_trigger, spread_to)
+    matches = interval_join_stream(
+        spark, log, quote_log, stop_words, comment_delay, max_files_per_trigger=max_files_per_trigger, tickers=tickers, salts=salts,
     )
+    seen_and_matched = _comments_seen(log, comment_delay).unionByName(matches, allowMissingColumns=True)
 
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # its stateful join runs once, however often the rows are read
-        if batch.isEmpty():
-            batch.unpersist()
-            return  # a no-data batch that only advanced the watermark
-        rows = priced_rows_of_batch(batch, lexicon)
-        session = batch.sparkSession
-        upsert(session, rows, table, key=["id", "ticker"], partition_col="date", cluster_cols=["ticker", "datetime", "id"])
-        if rollup_table:
-            touched = rows.select(F.window("created_est", "1 hour").alias("window"), "date").distinct()
-            refresh_hourly_rollup(session, table, rollup_table, touched)
+        if not batch.isEmpty():  # else it only advanced the watermark
+            changed = merge_batch(batch, batch_id, table, stop_words, lexicon)
+            if rollup_table:
+                refresh_hourly_rollup(batch.sparkSession, table, rollup_table, changed)
         batch.unpersist()
 
-    writer = joined.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = seen_and_matched.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def hourly_rollup(priced: DataFrame) -> DataFrame:
-    """Mentions and mean sentiment per ticker in one-hour event-time windows."""
-    return priced.groupBy(F.window("created_est", "1 hour").alias("window"), "ticker").agg(
+    """Mentions and mean sentiment per ticker in one-hour event-time windows, with the date they lie in."""
+    hours = priced.groupBy("date", F.window("created_est", "1 hour").alias("window"), "ticker").agg(
         F.count(F.lit(1)).alias("mentions"), F.avg("sentiment").alias("avg_sentiment")
     )
+    return hours.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ticker", "mentions", "avg_sentiment", "date"
+    )
 
 
-def refresh_hourly_rollup(spark: SparkSession, table: str, rollup_table: str, touched_windows: DataFrame) -> None:
-    """Recompute the rollup rows of the touched hours from the stored table and upsert them.
-
-    ``touched_windows`` has the hour ``window`` and the table's ``date``; the
-    date prunes the stored partitions before the window filter.
-    """
-    stored = spark.read.schema(STORED_RESULT).parquet(table).select("date", "ticker", "created_est", "sentiment")
-    dates = touched_windows.select("date").distinct()
-    in_touched = (
-        stored.join(dates, "date", "left_semi")
-        .withColumn("window", F.window("created_est", "1 hour"))
-        .join(touched_windows.select("window"), "window", "left_semi")
-    )
-    rolled = hourly_rollup(in_touched.drop("window"))
-    rows = rolled.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "ticker", "mentions", "avg_sentiment",
-        F.date_format(F.col("window.start"), "yyyy-MM").alias("month"),
-        F.col("window.start").alias(ORDER_COL),
-    )
-    upsert(spark, rows, rollup_table, key=["window_start", "ticker"], partition_col="month", cluster_cols=["ticker", "window_start"])
+def refresh_hourly_rollup(spark: SparkSession, table: str, rollup_table: str, dates: list[dt.date]) -> None:
+    """Roll up the given dates of the stored table anew; an hour without mentions loses its row."""
+    stored = spark.read.schema(STORED_RESULT).parquet(table).where(F.col("date").isin(dates))
+    replace_dates(spark, hourly_rollup(stored), rollup_table, dates, ["ticker", "window_start"])
