@@ -1,4 +1,4 @@
-"""Hourly health of message topics: traffic, broken and repeated messages, arrival delays."""
+"""Health of message topics: hourly traffic, broken and repeated messages, delays, and lost or wrong prices."""
 
 from __future__ import annotations
 
@@ -54,3 +54,17 @@ def topic_health(log: DataFrame, times: DataFrame, watermark_seconds: int) -> Da
         F.get("quantiles", F.lit(1)).alias("p99_delay"),
         "max_delay",
     )
+
+
+def quote_topic_audit(quotes: DataFrame, bars: DataFrame) -> DataFrame:
+    """Bars on which the quote topic and the price service disagree.
+
+    The service's price is that of its latest poll with the bar (the greatest
+    one there), the topic's that of the latest message. A bar is ``lost`` if
+    the topic lacks it, ``unknown`` if the service does, else it ``differs``.
+    """
+    final = bars.groupBy("ticker", "datetime").agg(F.max(F.struct("polled_at", "poll_id", "quote"))["quote"].alias("poll_quote"))
+    sent = quotes.groupBy("ticker", "datetime").agg(F.max_by("quote", F.struct("timestamp", "partition", "offset")).alias("topic_quote"))
+    both = final.join(sent, ["ticker", "datetime"], "full").where(~F.col("poll_quote").eqNullSafe(F.col("topic_quote")))
+    problem = F.when(F.col("topic_quote").isNull(), "lost").when(F.col("poll_quote").isNull(), "unknown").otherwise("differs")
+    return both.select("ticker", "datetime", problem.alias("problem"), "poll_quote", "topic_quote")

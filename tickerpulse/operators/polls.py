@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.text import strip_space
 from tickerpulse.functions.times import date_key, wall_parts
 from tickerpulse.operators.joins import broadcast_if_small
 from tickerpulse.operators.ordering import running_max_before
@@ -35,7 +36,7 @@ def unpivot_price_polls(polls: DataFrame) -> DataFrame:
         "poll_id",
         "polled_at",
         "datetime",
-        F.lower(F.trim(F.col("b.ticker"))).alias("ticker"),
+        F.lower(strip_space(F.col("b.ticker"))).alias("ticker"),
         close.alias("quote"),
     )
     parts = wall_parts(F.col("datetime"))

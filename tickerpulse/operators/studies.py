@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.times import wall_date
 from tickerpulse.operators.joins import asof_pick, interval_join
 from tickerpulse.operators.symbols import listed_symbols
 
@@ -77,3 +78,20 @@ def mention_event_study(priced: DataFrame, quotes: DataFrame, reach: int = 60, s
         F.sum("n").alias("mentions"), F.sum(F.col("n") * F.col("quote") / F.col("own")).alias("ratios")
     )
     return totals.select("ticker", "tone", "minutes", "mentions", (F.col("ratios") / F.col("mentions")).alias("avg_ratio"))
+
+
+def author_track_record(priced: DataFrame, quotes: DataFrame) -> DataFrame:
+    """How the praise and warnings of each author stood at that day's last quote.
+
+    A call is a priced mention with a tone. Praise gains what the price rises
+    from the call's own quote to the last one of its Eastern day, a warning
+    what it falls. Calls made at the last quote have nothing to be measured by.
+    """
+    closes = quotes.groupBy("ticker", wall_date(F.col("datetime")).alias("day")).agg(F.max(F.struct("datetime", "quote")).alias("close"))
+    calls = priced.where("author is not null and sentiment <> 0 and quote > 0").select(
+        "author", "ticker", "datetime", "quote", F.signum("sentiment").alias("tone"), wall_date(F.col("datetime")).alias("day")
+    )
+    gain = F.col("tone") * (F.col("close.quote") / F.col("quote") - 1)
+    hit = F.col("tone") * F.signum(F.col("close.quote") - F.col("quote")) > 0
+    measured = calls.join(closes, ["ticker", "day"]).where("close.datetime > datetime").select("author", gain.alias("gain"), hit.alias("hit"))
+    return measured.groupBy("author").agg(F.count(F.lit(1)).alias("calls"), F.count_if("hit").alias("hits"), F.avg("gain").alias("avg_gain"))

@@ -21,6 +21,7 @@ from tickerpulse.operators import health
 from tickerpulse.operators import rollups as R
 from tickerpulse.operators import studies
 from tickerpulse.operators import symbols as S
+from tickerpulse.operators import vocabulary
 from tickerpulse.operators.cleaning import clean_comment_text, comment_tokens, with_final
 from tickerpulse.operators.forum import comment_records
 from tickerpulse.operators.lateness import late_messages as late
@@ -410,6 +411,26 @@ def mention_event_study(spark: SparkSession, folder: str) -> DataFrame:
     return studies.mention_event_study(_priced(spark, folder), D.decode_quote_messages(Inputs(spark, folder).quote_log))
 
 
+def author_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls of each author, how many came true by the end of the day, and their mean gain."""
+    return studies.author_track_record(_priced(spark, folder), D.decode_quote_messages(Inputs(spark, folder).quote_log))
+
+
+def lexicon_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the sentiment lexicon lacks, with the sentiment of the comments around them."""
+    inp = Inputs(spark, folder)
+    comments = with_final(unique_comment_messages(D.decode_comment_messages(inp.comment_log)), inp.stop_words)
+    scored = comments.select("tokens", lexicon_sentiment(F.col("final"), inp.lexicon).alias("sentiment"))
+    return vocabulary.lexicon_candidates(scored, inp.lexicon)
+
+
+def ticker_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k words per Eastern day and ticker that set its comments apart from the rest of that day's."""
+    inp = Inputs(spark, folder)
+    comments = M.current_comments(inp.comment_log, inp.stop_words).select("id", wall_date(F.col("created_est")).alias("day"), "tokens")
+    return vocabulary.ticker_keywords(comments, S.listed_symbols(inp.table("symbols")), k)
+
+
 def thread_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Priced mentions per discussion thread and ticker."""
     return R.thread_mentions(_priced(spark, folder))
@@ -482,6 +503,12 @@ def topic_health(spark: SparkSession, folder: str, comment_delay_s: int = 3600,
     return comments.unionByName(health.topic_health(inp.quote_log, D.quote_times(inp.quote_log), quote_delay_s))
 
 
+def quote_topic_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars that the quote topic lost, that the price service does not know, or whose prices differ."""
+    inp = Inputs(spark, folder)
+    return health.quote_topic_audit(D.decode_quote_messages(inp.quote_log), P.unpivot_price_polls(inp.table("price_polls")))
+
+
 def quote_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Every quote message as its nine text fields (bounded stream from the earliest offset)."""
     log = table_path(folder, "quote_log")

@@ -27,5 +27,9 @@ def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_landing_csv(rows: DataFrame, path: str, folder_cols: list[str]) -> None:
-    """Headered CSV landing files, one folder per value of ``folder_cols``."""
-    rows.write.mode("append").option("header", True).partitionBy(*folder_cols).csv(path)
+    """Headered CSV landing files, one folder per value of ``folder_cols``.
+
+    The rows of a folder are brought together first, so that it gets few
+    files; a very large folder is split over several tasks.
+    """
+    rows.hint("rebalance", *folder_cols).write.mode("append").option("header", True).partitionBy(*folder_cols).csv(path)
