@@ -95,3 +95,24 @@ def author_track_record(priced: DataFrame, quotes: DataFrame) -> DataFrame:
     hit = F.col("tone") * F.signum(F.col("close.quote") - F.col("quote")) > 0
     measured = calls.join(closes, ["ticker", "day"]).where("close.datetime > datetime").select("author", gain.alias("gain"), hit.alias("hit"))
     return measured.groupBy("author").agg(F.count(F.lit(1)).alias("calls"), F.count_if("hit").alias("hits"), F.avg("gain").alias("avg_gain"))
+
+
+def sentiment_backtest(priced: DataFrame, session_quotes: DataFrame) -> DataFrame:
+    """What trading on the mood of each day's mentions would have earned on the next trading day.
+
+    Tickers with a mood above 0 are bought at the next day's first quote and
+    sold at its last one; those below 0 are sold short. Every trade of a day
+    has the same weight. Tickers without quotes on that day are left out.
+    """
+    prices = session_quotes.groupBy(wall_date(F.col("datetime")).alias("day"), "ticker").agg(
+        F.min(F.struct("datetime", (-F.col("quote")).alias("minus"))).alias("first"), F.max(F.struct("datetime", "quote")).alias("last")
+    )
+    prices = prices.select("day", "ticker", (-F.col("first.minus")).alias("open"), F.col("last.quote").alias("close"))
+    in_order = Window.orderBy("day")  # over one row per trading day
+    days = prices.select("day").distinct().withColumn("before", F.lag("day").over(in_order)).where("before is not null")
+    moods = priced.groupBy(wall_date(F.col("created_est")).alias("before"), "ticker").agg(F.round(F.sum("sentiment"), 4).alias("mood"))
+    trades = moods.where("mood <> 0").join(F.broadcast(days), "before").join(prices.where("open > 0"), ["day", "ticker"])
+    gain = F.signum("mood") * (F.col("close") / F.col("open") - 1)
+    daily = trades.groupBy("day").agg(F.count_if(F.col("mood") > 0).alias("bought"), F.count_if(F.col("mood") < 0).alias("shorted"), F.avg(gain).alias("day_return"))
+    filled = days.join(daily, "day", "left").select("day", "bought", "shorted", "day_return").fillna(0)
+    return filled.withColumn("growth", F.product(F.col("day_return") + 1).over(in_order))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.config import run_dir
+from tickerpulse.functions.text import strip_handles, strip_links
 from tickerpulse.functions.times import wall_date
 from tickerpulse.operators import decode as D
 from tickerpulse.operators import polls as P
@@ -29,6 +30,7 @@ from tickerpulse.operators.ordering import global_ordinal
 from tickerpulse.operators.scorers import lexicon_scorer_factory
 from tickerpulse.operators.sentiment import lexicon_sentiment, scorer_udf
 from tickerpulse.operators.session import in_session
+from tickerpulse.operators.spellings import symbol_spellings
 from tickerpulse.operators.versions import comment_versions
 from tickerpulse.operators.versions import latest_forum_comments as latest_forum_records
 from tickerpulse.operators.versions import unique_comment_messages
@@ -416,6 +418,18 @@ def author_track_record(spark: SparkSession, folder: str) -> DataFrame:
     return studies.author_track_record(_priced(spark, folder), D.decode_quote_messages(Inputs(spark, folder).quote_log))
 
 
+def sentiment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily result of buying praised tickers and selling criticised ones short on the next trading day."""
+    return studies.sentiment_backtest(_priced(spark, folder), market_session_quotes(spark, folder))
+
+
+def slang_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """How comments write each listed symbol; those mostly written as plain words are mostly ordinary speech."""
+    inp = Inputs(spark, folder)
+    comments = unique_comment_messages(D.decode_comment_messages(inp.comment_log))
+    return symbol_spellings(comments.select(strip_links(strip_handles(F.col("body"))).alias("body")), inp.table("symbols"))
+
+
 def lexicon_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the sentiment lexicon lacks, with the sentiment of the comments around them."""
     inp = Inputs(spark, folder)
