@@ -32,14 +32,20 @@ KEY_PREFIXES = ["AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk_live_", "sk-", "xoxb
 NAMED = r"(?i)(?:pass(?:word|wd)?|secret|token|api[_-]?key|access[_-]?key|credential)\w*[\"']?\s{0,3}[:=]\s{0,3}[\"']?$"
 #: Characters before a candidate that the context labeller sees.
 CONTEXT = 40
+#: Matches whose offsets are summed together.
+BLOCK = 256
 SPAN = "array<struct<start:int,stop:int,value:string,before:string>>"
 
 
 def _spans(text: Column, pattern: str, worth: Column) -> Column:
-    """All matches of ``pattern`` from left to right with code-point offsets; none where ``worth`` is false."""
+    """All matches of ``pattern`` from left to right with code-point offsets; none where ``worth`` is false.
+
+    Offsets are first summed within blocks of matches and then over the blocks.
+    Every step copies what its sum has gathered so far, so one sum over all
+    matches would cost the square of their number.
+    """
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern, -1)
     pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
     def step(seen: Column, pair: Column) -> Column:
         start = seen["at"] + F.length(pair["gap"])
@@ -47,7 +53,24 @@ def _spans(text: Column, pattern: str, worth: Column) -> Column:
         span = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
         return F.struct(stop.alias("at"), F.array_append(seen["spans"], span).alias("spans"))
 
-    return F.when(worth, F.aggregate(pairs, begin, step)["spans"]).otherwise(F.array().cast(SPAN))
+    def in_block(pairs: Column, block: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+        return F.aggregate(F.slice(pairs, block * BLOCK + 1, F.lit(BLOCK)), begin, step)
+
+    def moved(seen: Column, block: Column) -> Column:
+        spans = F.transform(
+            block["spans"],
+            lambda s: F.struct((s["start"] + seen["at"]).alias("start"), (s["stop"] + seen["at"]).alias("stop"), s["value"].alias("value"), s["before"].alias("before")),
+        )
+        return F.struct((seen["at"] + block["at"]).alias("at"), F.array_append(seen["blocks"], spans).alias("blocks"))
+
+    def placed(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int")), lambda block: in_block(pairs, block))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
+        return F.flatten(F.aggregate(blocks, begin, moved)["blocks"])
+
+    # As the only element of an array, the matches are searched once and not again for every block.
+    return F.when(worth, F.transform(F.array(pairs), placed)[0]).otherwise(F.array().cast(SPAN))
 
 
 def _is_ip(value: Column) -> Column:
