@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.text import clean_tokens, join_tokens
+from tickerpulse.functions.text import clean_tokens, join_tokens, strip_non_word
 
 STOP = ["is", "i", "it", "and", "not", "a", "me", "on", "all", "very", "but", "t", "s", "isn"]
 
@@ -36,6 +36,11 @@ def test_tokens_keep_order_and_repeats(spark):
     assert toks == ["b", "a", "b", "c", "a"]
 
 
+def test_words_are_taken_out_without_what_surrounds_them(spark):
+    df = spark.createDataFrame([("  $GME -- now!\n",), ("\u212aaf\u00e9 a_1",), ("?!",)], "body string")
+    assert [r.words for r in df.select(strip_non_word("body").alias("words")).collect()] == ["GME now", "af a_1", ""]
+
+
 # A plain-Python restatement of the cleaning rules, used as a model.
 SPACE = " \t\n\x0b\f\r"
 
