@@ -4,7 +4,7 @@ import datetime as dt
 
 from tickerpulse.operators.decode import decode_comment_messages
 from tickerpulse.operators.forum import comment_records
-from tickerpulse.plans import ingest, jobs, mentions
+from tickerpulse.plans import daily, ingest, jobs, mentions
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.schemas import RESULT_COLUMNS
 
@@ -36,3 +36,14 @@ def test_any_cut_into_runs_gives_the_table_of_all_messages(spark, data_root, scr
     records = spark.read.parquet(f"{folder}/forum_comments.parquet")
     assert published.count() == comment_records(records).count()
     assert spark.read.parquet(f"{state}/without_author").count() == records.where("author is null").count()
+
+
+def test_a_run_leaves_comments_alone_that_nothing_new_concerns(spark):
+    def at(hour, minute=0):
+        return dt.datetime(2024, 10, 29, hour, minute, tzinfo=UTC)
+
+    rows = [("settled", at(14), at(14)), ("fetched late", at(21), at(14)), ("after the last bar", at(20), at(19, 59)), ("new", at(22), at(22))]
+    comments = spark.createDataFrame(rows, "id string, timestamp timestamp, created_est timestamp")
+    after, mark = daily._micros(at(20)), daily._micros(at(19, 58))
+    assert [r.id for r in daily._affected(comments, after, mark).collect()] == ["fetched late", "after the last bar", "new"]
+    assert daily._affected(comments, None, mark).count() == 4

@@ -58,6 +58,17 @@ def _messages(spark: SparkSession, topic: str, days: Iterable[dt.date], days_bef
     return stored.where(F.col("date").isin(wanted)).select(*MESSAGE.names)
 
 
+def _affected(comments: DataFrame, after: int | None, mark: int) -> DataFrame:
+    """Comment messages whose prices a run can change: new ones, and those that a new bar can still serve.
+
+    New messages arrived after ``after``; new bars are later than ``mark``, and
+    a comment takes no bar later than itself. The table keeps all other rows.
+    """
+    return comments if after is None else comments.where(
+        (F.col("timestamp") > F.timestamp_micros(F.lit(after))) | (F.col("created_est") > F.timestamp_micros(F.lit(mark)))
+    )
+
+
 def run_once(
     spark: SparkSession, forum: DataFrame, polls: DataFrame, state: str, stop_words: Iterable[str], lexicon: Lexicon, upto: dt.datetime | None = None, start: dt.datetime = START
 ) -> bool:
@@ -92,7 +103,7 @@ def run_once(
     days = days.union(spark.read.schema("value binary, date date").parquet(f"{comments}/run={run}").select("date")).distinct()
     days = [row.date for row in days.collect() if row.date]
     if days:
-        decoded = decode_comment_messages(_messages(spark, comments, days))
+        decoded = _affected(decode_comment_messages(_messages(spark, comments, days)), after, mark)
         current = with_final(unique_comment_messages(decoded).where("created_est is not null"), stop_words)
         quotes = decode_quote_messages(_messages(spark, stocks, days, days_before=1))
         upsert_mentions(spark, priced_rows(current, quotes, lexicon), comment_versions(decoded), f"{state}/table")
