@@ -1,12 +1,15 @@
 """Streams equal their batch jobs, whatever the micro-batch boundaries."""
 
 import datetime as dt
+import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import comment, messages, quote
+from tickerpulse.config import shared_dir
 from tickerpulse.operators.cleaning import with_final
 from tickerpulse.operators.decode import decode_comment_messages, decode_quote_messages, parse_comment_log
 from tickerpulse.plans import jobs as J
@@ -137,6 +140,17 @@ def test_join_state_holds_no_comment_text(spark, sf001):
     assert not {"body", "final", "author", "permalink"} & set(joined.columns)
 
 
+def test_join_state_holds_only_quoted_tickers(spark, sf001):
+    J.priced_mentions_stream(spark, sf001)
+    checkpoint = max(glob.glob(f"{shared_dir(spark).removeprefix('file://')}/tickerpulse/priced_mentions_stream/*/checkpoint"), key=os.path.getmtime)
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+    read = spark.read.format("statestore").option("operatorId", join).option("batchId", 0)
+    held = {r.ticker for r in read.option("joinSide", "left").load(checkpoint).select("value.ticker").distinct().collect()}
+    quoted = {r.ticker for r in decode_quote_messages(Inputs(spark, sf001).quote_log).select("ticker").distinct().collect()}
+    assert held and held <= quoted
+
+
 def test_hourly_stream_rollup_equals_batch(spark, sf001):
     hour = F.date_trunc("hour", "created_est").alias("window_start")
     batch = J.priced_mentions(spark, sf001).groupBy(hour, "ticker").agg(F.count("*").alias("n"), F.round(F.avg("sentiment"), 9).alias("mean"))

@@ -149,11 +149,12 @@ def _identified_comments(log: DataFrame) -> DataFrame:
 def _comment_mentions(log: DataFrame, stop_words: Iterable[str], delay: str, tickers: DataFrame | None = None) -> DataFrame:
     """One slim row per comment message and token: the comment's text stays out of the join state."""
     comments = with_final(_identified_comments(log).where(F.col("created_est").isNotNull()), stop_words)
-    tokens = explode_tokens(comments, "id", *VERSION, "created_est", token="ticker")
+    # The watermark follows all comments, also those that name no ticker.
+    tokens = explode_tokens(comments, "id", *VERSION, "created_est", token="ticker").withWatermark("created_est", delay)
     if tickers is not None:
         # Only tokens that can be tickers enter the join state.
         tokens = tokens.join(broadcast_if_small(tickers.select("ticker").distinct(), MAX_BROADCAST_TICKERS), "ticker", "left_semi")
-    return tokens.withWatermark("created_est", delay)
+    return tokens
 
 
 def _quotes(spark: SparkSession, quote_log: str, delay: str, max_files: int | None, spread_to: int | None = None) -> DataFrame:
@@ -163,6 +164,13 @@ def _quotes(spark: SparkSession, quote_log: str, delay: str, max_files: int | No
     return watermarked.dropDuplicatesWithinWatermark(["ticker", "datetime", "quote"])
 
 
+def stored_tickers(quote_log: DataFrame, path: str) -> DataFrame:
+    """All tickers that the messages of ``quote_log`` quote, written to ``path`` so that micro-batches don't look for them again."""
+    tickers = D.decode_quote_messages(quote_log).select("ticker").distinct()
+    tickers.write.parquet(path)
+    return tickers.sparkSession.read.schema(tickers.schema).parquet(path)
+
+
 def interval_join_stream(
     spark: SparkSession,
     comment_log: str,
