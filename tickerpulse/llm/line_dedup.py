@@ -17,6 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.filters import likely, with_likely
 from tickerpulse.llm.quality import let
 from tickerpulse.llm.storage import stored, unused_name
 
@@ -99,8 +100,7 @@ def _near_copies(lines: DataFrame, documents: DataFrame, id_col: str, text_col:
     # Which halves a line shares: the odd word may be in the other one.
     suspects = keyed.join(shared, "key").select("name", (F.col("key") % 2 == 0).alias("begin")).groupBy("name").agg(F.max("begin").alias("begin"), F.min("begin").alias("only_begin"))
     places = stored(lines.join(suspects, "name").select("name", F.col("first").alias("at"), "begin", "only_begin"), "suspect-lines")
-    wanted = places.select(F.col("at.id").alias(id_col)).distinct()
-    texts = _lines(documents.join(wanted, documents[id_col].eqNullSafe(wanted[id_col]), "left_semi"), id_col, text_col).dropDuplicates(["at"])
+    texts = likely(_lines(documents, id_col, text_col), "at", places).dropDuplicates(["at"])
     found = stored(places.join(texts, "at").withColumn("words", F.split("line", " ")).drop("line"), "suspect-texts")
 
     words, n = F.col("words"), F.size("words")
@@ -144,10 +144,13 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     repeated = distinct.where("first < final").select("name", "first")
     copies = lines.select("name", "at").join(repeated, "name").where("first < at").select("at")
     dropped = copies.union(_near_copies(distinct, documents, id_col, text_col))
-    doc, copy, gone = (unused_name(documents, name) for name in ("line_doc", "line_copy", "line_numbers"))
-    by_text = dropped.groupBy(F.col("at.id").alias(doc), F.col("at.copy").alias(copy)).agg(F.collect_set("at.no").alias(gone))
+    doc, copy, gone, cut = (unused_name(documents, name) for name in ("line_doc", "line_copy", "line_numbers", "line_cut"))
+    by_text = stored(dropped.groupBy(F.col("at.id").alias(doc), F.col("at.copy").alias(copy)).agg(F.collect_set("at.no").alias(gone)), "dropped-lines")
     text = F.split(text_col, "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), gone)
-    joined = documents.join(by_text, documents[id_col].eqNullSafe(F.col(doc)) & (F.xxhash64(text_col) == F.col(copy)), "left")
+    # Texts that surely keep all their lines need no join.
+    marked = with_likely(documents, F.struct(F.col(id_col), F.xxhash64(text_col)), by_text, F.struct(doc, copy), cut)
+    joined = marked.where(F.col(cut)).join(by_text, F.col(id_col).eqNullSafe(F.col(doc)) & (F.xxhash64(text_col) == F.col(copy)), "left")
+    joined = joined.unionByName(marked.where(~F.col(cut)), allowMissingColumns=True)
     shorter = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(let(text, lambda t: F.array_join(F.transform(kept, lambda k: F.get(t, k)), "\n")))
-    return joined.withColumn(text_col, shorter).withColumn("lines_dropped", F.coalesce(F.size(gone), F.lit(0))).drop(doc, copy, gone)
+    return joined.withColumn(text_col, shorter).withColumn("lines_dropped", F.coalesce(F.size(gone), F.lit(0))).drop(doc, copy, gone, cut)
