@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.filters import with_likely
 from tickerpulse.llm.languages import UNKNOWN, identify_languages, language_profiles
 from tickerpulse.llm.line_dedup import drop_repeated_lines
 from tickerpulse.llm.mixing import keyword_topic, mix_sources
@@ -34,8 +35,13 @@ def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    judged = near_duplicates(docs, percent=80).groupBy(F.col("doc_id").alias("_gone")).agg(F.bool_or("kept").alias("kept"))
+    gone = stored(judged.where("not kept").select("_gone"), "near-copies")
+    # Few documents go, so the texts of most others need not be shuffled to find out.
+    marked = with_likely(docs, F.col("doc_id").cast("long"), gone, F.col("_gone"), "_doubtful")
+    doubtful = marked.where("_doubtful")
+    doubtful = doubtful.join(gone, doubtful["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+    return marked.where("not _doubtful").union(doubtful).select(docs.columns)
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

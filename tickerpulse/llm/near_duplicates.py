@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.components import connected_components
+from tickerpulse.llm.filters import likely
 from tickerpulse.llm.storage import stored
 from tickerpulse.llm.words import mix, powers, split_words, text_slices
 
@@ -137,7 +138,7 @@ def _full_sets(documents: DataFrame, id_col: str, text_col: str, wanted: DataFra
                 yield pa.RecordBatch.from_arrays([names, pa.array(sets, pa.list_(pa.int64())), pa.array(list(map(parity, sets)), pa.list_(pa.int64()))], ["node", "items", "parity"]).filter(pa.array(same))
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.join(wanted, "id").select("node", "text").mapInArrow(gather, "node binary, items array<long>, parity array<long>")
+    return likely(texts, "id", wanted).join(wanted, "id").select("node", "text").mapInArrow(gather, "node binary, items array<long>, parity array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
