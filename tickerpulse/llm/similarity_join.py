@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.components import connected_components
+from tickerpulse.llm.filters import likely
 from tickerpulse.llm.near_duplicates import parity, shingle_sets
 from tickerpulse.llm.storage import stored
 from tickerpulse.llm.words import text_slices
@@ -135,6 +136,7 @@ def _compared_sets(documents: DataFrame, id_col: str, text_col: str, wanted: Dat
                 yield pa.RecordBatch.from_arrays(columns, ["no", "n", "items", "parity"]).filter(pa.array(same))
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = likely(texts, "id", wanted, "least")
     chosen = texts.join(wanted, texts["id"].eqNullSafe(wanted["least"])).select("no", "node", "text")
     return chosen.mapInArrow(gather, "no long, n long, items array<long>, parity array<long>").dropDuplicates(["no"])
 
