@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerpulse.llm.batches import map_batches
 from tickerpulse.llm.words import text_slices, utf8
 
 PROFILE_SIZE = 400
@@ -82,7 +83,7 @@ def language_profiles(labelled: DataFrame, text_col: str, lang_col: str, per_lan
                     found, counts = _most_frequent(np.concatenate(codes), None)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
 
-    counted = labelled.join(F.broadcast(share), "lang").where(drawn).select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+    counted = map_batches(labelled.join(F.broadcast(share), "lang").where(drawn).select("lang", "text"), count, "lang string, gram long, n long")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("place", place).where(F.col("place") <= PROFILE_SIZE)
     profiles: dict[str, list[int]] = {}
@@ -128,4 +129,4 @@ def identify_languages(documents: DataFrame, profiles: dict[str, list[int]], tex
 
     rest = documents.drop("lang_pred", "score")
     columns = rest.columns
-    return rest.mapInArrow(predict, T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+    return map_batches(rest, predict, T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.batches import map_batches
 from tickerpulse.llm.components import connected_components
 from tickerpulse.llm.filters import likely
 from tickerpulse.llm.storage import stored
@@ -123,7 +124,7 @@ def _signatures(documents: DataFrame, id_col: str, text_col: str, percent: int,
                 )
 
     schema = "id long, n long, node binary, bands array<long>, sketch array<long>"
-    return documents.select(id_col, text_col).mapInArrow(sign, schema)
+    return map_batches(documents.select(id_col, text_col), sign, schema)
 
 
 def _full_sets(documents: DataFrame, id_col: str, text_col: str, wanted: DataFrame, width: int) -> DataFrame:
@@ -138,7 +139,8 @@ def _full_sets(documents: DataFrame, id_col: str, text_col: str, wanted: DataFra
                 yield pa.RecordBatch.from_arrays([names, pa.array(sets, pa.list_(pa.int64())), pa.array(list(map(parity, sets)), pa.list_(pa.int64()))], ["node", "items", "parity"]).filter(pa.array(same))
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return likely(texts, "id", wanted).join(wanted, "id").select("node", "text").mapInArrow(gather, "node binary, items array<long>, parity array<long>")
+    found = likely(texts, "id", wanted).join(wanted, "id").select("node", "text")
+    return map_batches(found, gather, "node binary, items array<long>, parity array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.tokenizing import WordEncoder
+from tickerpulse.llm.batches import map_batches
+from tickerpulse.llm.tokenizing import worker_encoder
 from tickerpulse.llm.words import text_slices
 
 #: Tokens that wait in a task before they are packed: 16 MB of ids.
@@ -132,7 +133,7 @@ def pack_documents(
         tokenizer_json = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer_json), Packer(capacity)
+        encoder, packer = worker_encoder(tokenizer_json), Packer(capacity)
         held: dict[int, tuple] = {}  # number of a document in this task: its id and tokens
         sequence, number, waiting = TaskContext.get().partitionId() << 40, 0, 0
 
@@ -148,7 +149,7 @@ def pack_documents(
                         column.append(value)
                     offset += length
                 sequence += 1
-                if len(columns[0]) >= 2000:
+                if len(columns[0]) >= 250:  # 4 MB of ids at the default capacity
                     yield batch_of(columns)
                     columns = [[] for _ in range(7)]
             if columns[0]:
@@ -175,4 +176,4 @@ def pack_documents(
 
     NAMES = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     schema = f"`{id_col}` long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return documents.select(F.col(id_col).cast("long"), text_col).mapInArrow(pack, schema)
+    return map_batches(documents.select(F.col(id_col).cast("long"), text_col), pack, schema)

@@ -6,6 +6,7 @@ distinct word is encoded once and texts are put together from the words' ids.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tickerpulse.llm.words import Words, letters, split_words, utf8
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 #: Words encoded as one text.
 _BATCH = 100
 
@@ -60,7 +61,7 @@ class WordEncoder:
             self._add(words.hash[together].tolist(), ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
         alone = new[~plain]
         if len(alone):
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast([words.text(i) for i in alone], add_special_tokens=False)]
+            ids = [self.tokenizer.encode_batch_fast([words.text(i)], add_special_tokens=False)[0].ids for i in alone]
             self._add(words.hash[alone].tolist(), np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,3 +82,9 @@ class WordEncoder:
         ends = np.concatenate([[0], np.cumsum(size)])
         flat = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
         return flat, ends[words.first]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The one encoder of a worker process: tasks that follow each other share its memory and the words that it knows."""
+    return WordEncoder(tokenizer_json)
